@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
@@ -85,8 +85,14 @@ def fit_candidates(
     label_col: str,
     parallelism: int = 8,
     weight_col: str | None = None,
+    names: Callable[[tuple[str, ...]], tuple[str, ...]] | None = None,
 ) -> dict[int, LogisticFit]:
-    """Fit every candidate on ``train``; one assembled, cached table per distinct feature list."""
+    """Fit every candidate on ``train``; one assembled, cached table per distinct feature list.
+
+    ``Candidate.features`` are the assembler inputs (numeric or vector columns); ``names``
+    maps them to the names of the assembled vector's slots when those differ (vector inputs).
+    The cached table is released in a ``finally`` block, also when a fit fails.
+    """
     by_features: dict[tuple[str, ...], list[Candidate]] = defaultdict(list)
     for cand in candidates:
         by_features[cand.features].append(cand)
@@ -94,13 +100,14 @@ def fit_candidates(
     for features, group in by_features.items():
         extra = [weight_col] if weight_col else []
         cols = [F.col(f"`{c}`") for c in [*features, label_col, *extra]]
+        slot_names = names(features) if names else features
         table = assemble(train.select(*cols), features).select("features", label_col, *extra)
         table = table.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             distinct = sorted({c.settings for c in group}, key=lambda s: (s.reg_param, s.max_iter, s.elastic_net_param, s.tol))
 
             def fit_one(settings: LogisticSettings) -> tuple[LogisticSettings, LogisticFit]:
-                return settings, fit_assembled(table, features, settings, label_col, weight_col)
+                return settings, fit_assembled(table, slot_names, settings, label_col, weight_col)
 
             workers = max(1, min(parallelism, len(distinct)))
             if workers == 1:
@@ -116,13 +123,7 @@ def fit_candidates(
     return fits
 
 
-def _model_struct(candidate_id: int, fit: LogisticFit, columns: Sequence[str]) -> F.Column:
-    weights = dict(zip(fit.features, fit.coefficients))
-    return F.struct(
-        F.lit(candidate_id).alias("candidate_id"),
-        F.lit(float(fit.intercept)).alias("b"),
-        *[F.lit(float(weights.get(c, 0.0))).alias(f"w{j}") for j, c in enumerate(columns)],
-    )
+MarginFn = Callable[[F.Column, F.Column], F.Column]
 
 
 def score_candidates(
@@ -130,17 +131,45 @@ def score_candidates(
     fits: dict[tuple[int | None, int], LogisticFit],
     label_col: str,
     key_col: str | None = None,
+    margin_fn: MarginFn | None = None,
+    input_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Score each row with every model of its key (fold), or with every model when ``key_col`` is None.
 
-    Returns ``[key_col,] candidate_id, p, label``. The models are literals in the plan (their
-    size is set by the number of candidates and folds, not by the data), and each row is
-    expanded once per model of its key.
+    Returns ``[key_col,] candidate_id, p, label``. Models are literals in the plan (their size
+    is set by the number of candidates, folds and features, not by the data), and each row is
+    expanded once per model of its key, then scored in one projection.
+
+    By default the features are named columns and each model's coefficients are aligned to
+    the union of all models' features. ``margin_fn(b, w)`` replaces the margin for other layouts
+    (for example sparse indicators); it receives the intercept and the coefficient array in the
+    models' own order, and ``input_cols`` lists the columns it reads.
     """
-    columns = sorted({f for fit in fits.values() for f in fit.features})
+    if margin_fn is None:
+        columns = sorted({f for fit in fits.values() for f in fit.features})
+
+        def weights(fit: LogisticFit) -> list[float]:
+            by_name = dict(zip(fit.features, fit.coefficients))
+            return [float(by_name.get(c, 0.0)) for c in columns]
+
+        def default_margin(b: F.Column, w: F.Column) -> F.Column:
+            return margin(b, [F.element_at(w, j + 1) for j in range(len(columns))], [F.col(f"`{c}`") for c in columns])
+
+        margin_fn, input_cols = default_margin, columns
+    else:
+
+        def weights(fit: LogisticFit) -> list[float]:
+            return [float(x) for x in fit.coefficients]
+
     by_key: dict[int | None, list[F.Column]] = defaultdict(list)
     for (key, cid), fit in sorted(fits.items(), key=lambda kv: (kv[0][0] is None, kv[0][0] or 0, kv[0][1])):
-        by_key[key].append(_model_struct(cid, fit, columns))
+        by_key[key].append(
+            F.struct(
+                F.lit(cid).alias("candidate_id"),
+                F.lit(float(fit.intercept)).alias("b"),
+                F.array(*[F.lit(x) for x in weights(fit)]).alias("w"),
+            )
+        )
     if key_col is None:
         models = F.array(*by_key[None])
     else:
@@ -149,9 +178,9 @@ def score_candidates(
             entries += [F.lit(key), F.array(*structs)]
         models = F.element_at(F.create_map(*entries), F.col(key_col))
     keep = [key_col] if key_col else []
-    rows = df.select(*[F.col(k) for k in keep], F.col(f"`{label_col}`").alias("label"), *[F.col(f"`{c}`") for c in columns])
+    rows = df.select(*[F.col(k) for k in keep], F.col(f"`{label_col}`").alias("label"), *[F.col(f"`{c}`") for c in input_cols or []])
     expanded = rows.select("*", F.explode(models).alias("_m"))
-    z = margin(F.col("_m.b"), [F.col(f"_m.w{j}") for j in range(len(columns))], [F.col(f"`{c}`") for c in columns])
+    z = margin_fn(F.col("_m.b"), F.col("_m.w"))
     return expanded.select(*keep, F.col("_m.candidate_id").alias("candidate_id"), sigmoid(z).alias("p"), "label")
 
 
@@ -181,15 +210,23 @@ def fold_auc(
     fold_col: str,
     num_folds: int,
     parallelism: int = 8,
+    names: Callable[[tuple[str, ...]], tuple[str, ...]] | None = None,
+    margin_fn: MarginFn | None = None,
+    input_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """``(candidate_id, fold, auc, validation_rows)``: each candidate fitted on the other folds
-    and scored by exact ROC AUC of P(class 1) on its fold."""
+    and scored by exact ROC AUC of P(class 1) on its fold.
+
+    For every fold, each distinct feature list is assembled and cached once and shared by all
+    candidates that use it; then every (fold, candidate) model scores its validation rows in
+    one pass, and all AUCs come from one grouped job.
+    """
     sizes = check_fold_classes(train, label_col, fold_col, num_folds)
     fits: dict[tuple[int | None, int], LogisticFit] = {}
     for fold in range(num_folds):
-        fitted = fit_candidates(train.where(F.col(fold_col) != fold), candidates, label_col, parallelism)
+        fitted = fit_candidates(train.where(F.col(fold_col) != fold), candidates, label_col, parallelism, names=names)
         fits.update({(fold, cid): fit for cid, fit in fitted.items()})
-    scored = score_candidates(train, fits, label_col, key_col=fold_col)
+    scored = score_candidates(train, fits, label_col, key_col=fold_col, margin_fn=margin_fn, input_cols=input_cols)
     aucs = roc_auc(scored, ["candidate_id", fold_col], "p", "label")
     size_map = F.create_map(*[x for f, n in sorted(sizes.items()) for x in (F.lit(f), F.lit(n))])
     return aucs.select(
@@ -226,7 +263,12 @@ def candidate_by_id(candidates: Iterable[Candidate], candidate_id: int) -> Candi
     raise KeyError(candidate_id)
 
 
-def predictions(df: DataFrame, fit: LogisticFit, label_col: str, keep: Sequence[str] = ()) -> DataFrame:
+def predictions(
+    df: DataFrame, fit: LogisticFit, label_col: str, keep: Sequence[str] = (), margin_fn: MarginFn | None = None
+) -> DataFrame:
     """Hard predictions of one model: ``keep``, ``p``, ``prediction``, ``label``."""
-    p = fit.probability()
+    if margin_fn is None:
+        p = fit.probability()
+    else:
+        p = sigmoid(margin_fn(F.lit(float(fit.intercept)), F.array(*[F.lit(float(x)) for x in fit.coefficients])))
     return df.select(*[F.col(c) for c in keep], p.alias("p"), hard_prediction(p).alias("prediction"), F.col(f"`{label_col}`").alias("label"))

@@ -7,7 +7,7 @@ on every training row, scores the holdout and returns the eight-row metric repor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,16 @@ from tabclf.functions.hashing import fold_number, is_training
 from tabclf.operators.columns import checked_binary_label
 from tabclf.operators.metrics import metrics_report
 from tabclf.plans.logistic import LogisticFit
-from tabclf.plans.search import Candidate, best_candidate, candidate_by_id, fit_candidates, fold_auc, leaderboard, predictions
+from tabclf.plans.search import (
+    Candidate,
+    MarginFn,
+    best_candidate,
+    candidate_by_id,
+    fit_candidates,
+    fold_auc,
+    leaderboard,
+    predictions,
+)
 
 
 @dataclass
@@ -57,14 +66,21 @@ def tune_and_report(
     parallelism: int = 8,
     train_fraction: float = 0.7,
     seed: int = 42,
+    names: Callable[[tuple[str, ...]], tuple[str, ...]] | None = None,
+    margin_fn: MarginFn | None = None,
+    input_cols: Sequence[str] | None = None,
 ) -> TuningResult:
+    """Search, refit and report. ``names``, ``margin_fn`` and ``input_cols`` describe feature
+    layouts other than one numeric column per coefficient (see ``score_candidates``)."""
     train, holdout = keyed_frames(df, key_col, label_col, num_folds, train_fraction, seed)
-    per_fold = settle(fold_auc(train, candidates, label_col, "fold", num_folds, parallelism))
+    per_fold = settle(
+        fold_auc(train, candidates, label_col, "fold", num_folds, parallelism, names, margin_fn, input_cols)
+    )
     board = leaderboard(per_fold)
     best = best_candidate(board)
     best_row = best.first()
     winner = candidate_by_id(candidates, int(best_row["candidate_id"]))
-    model = fit_candidates(train, [winner], label_col, parallelism)[winner.candidate_id]
-    scored = predictions(holdout, model, label_col, keep=[key_col])
+    model = fit_candidates(train, [winner], label_col, parallelism, names=names)[winner.candidate_id]
+    scored = predictions(holdout, model, label_col, keep=[key_col], margin_fn=margin_fn)
     report = metrics_report(scored, [], "prediction", "label")
     return TuningResult(per_fold, board, best, winner, model, scored, report)
