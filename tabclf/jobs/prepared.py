@@ -25,11 +25,11 @@ from tabclf.plans.search import (
     predictions,
     standard_grid,
 )
-from tabclf.plans.workflow import keyed_frames, settle, tune_and_report
+from tabclf.plans.workflow import keyed_frames, tune_and_report
+from tabclf.storage import cached, job_dir, settle
 from tabclf.sources.delimited import read_inferred_csv, write_csv_folder
 from tabclf.sources.schemas import FEATURE_COLUMNS, FEATURES_SCHEMA
 from tabclf.sources.tables import read_table
-from tabclf.storage import job_dir
 
 KEY = "row_key"
 LABEL = "y"
@@ -154,18 +154,19 @@ def logistic_fit_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the 27 candidates fitted on the training split and scored by holdout AUC."""
-    df = _labelled(prepared(spark, data_dir))
-    train = training_rows(df, KEY)
-    holdout = holdout_rows(df, KEY)
-    return holdout_auc(train, holdout, _grid(spark, data_dir, 0, 26), LABEL)
+    with cached(_labelled(prepared(spark, data_dir))) as df:
+        train = training_rows(df, KEY)
+        holdout = holdout_rows(df, KEY)
+        return settle(holdout_auc(train, holdout, _grid(spark, data_dir, 0, 26), LABEL))
 
 
 # --- cross-validation ------------------------------------------------------------------
 
 
 def _cv_per_fold(spark: SparkSession, data_dir: str, candidates: list[Candidate], folds: int = 5) -> DataFrame:
-    train, _ = keyed_frames(prepared(spark, data_dir), KEY, LABEL, folds)
-    return settle(fold_auc(train, candidates, LABEL, "fold", folds))
+    with cached(prepared(spark, data_dir)) as rows:
+        train, _ = keyed_frames(rows, KEY, LABEL, folds)
+        return settle(fold_auc(train, candidates, LABEL, "fold", folds))
 
 
 def fold_candidate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +201,7 @@ def select_best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_settings(spark, data_dir, settle(best_candidate(board)))
 
 
-def _tuned(spark: SparkSession, data_dir: str, folds: int = 5, first: int = 0, last: int = 26, parallelism: int = 8):
+def _tuned(spark: SparkSession, data_dir: str, folds: int = 5, first: int = 0, last: int = 26, parallelism: int | None = None):
     return tune_and_report(prepared(spark, data_dir), KEY, LABEL, _grid(spark, data_dir, first, last), folds, parallelism)
 
 
@@ -216,7 +217,7 @@ def score_holdout_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(holdout, result.model, [KEY], LABEL)
 
 
-def tune_report(spark: SparkSession, path: str, folds: int = 5, parallelism: int = 8) -> DataFrame:
+def tune_report(spark: SparkSession, path: str, folds: int = 5, parallelism: int | None = None) -> DataFrame:
     """The tuning job on a prepared file at ``path`` (Parquet table or CSV folder, local or
     object store): the 27-point grid over all features, k-fold search, refit, eight-row
     holdout report."""
@@ -230,7 +231,7 @@ def tune_report_five_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_report_two_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tuned(spark, data_dir, folds=2, parallelism=3).report
+    return _tuned(spark, data_dir, folds=2).report
 
 
 def shared_prefix_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,3 +253,74 @@ def write_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "write_csv_folder", data_dir) + "/csv"
     write_csv_folder(prepared(spark, data_dir), out)
     return spark.read.schema(FEATURES_SCHEMA).option("header", True).csv(out)
+
+
+# Reference SQL (DuckDB) over ``campaign_features``, stating exactly what the projection,
+# split and fixed-model jobs return; the tests compare each job with its statement.
+
+_FEATURES_LIST = ", ".join(f'"{c}"' for c in FEATURE_COLUMNS)
+_SPLIT_DRAW = "('0x' || substr(md5('split:42:' || row_key::VARCHAR), 1, 8))::BIGINT"
+_FOLD_DRAW = "('0x' || substr(md5('fold:42:' || row_key::VARCHAR), 1, 8))::BIGINT"
+_FIXED_MARGIN = '(((40.0 * duration + 2.0 * poutcome) + -1.5 * contact) + -0.5 * housing) + -3.0'
+
+LABEL_PROJECTION_SQL = f"SELECT row_key, {_FEATURES_LIST}, y::INTEGER AS label FROM campaign_features"
+
+ASSEMBLE_FEATURES_SQL = f"SELECT row_key, [{_FEATURES_LIST}]::DOUBLE[] AS features, y::INTEGER AS label FROM campaign_features"
+
+CLASS_WEIGHTS_SQL = """
+SELECT row_key, y::INTEGER AS label, CASE WHEN y = 0 THEN 0.883015 ELSE 1.1 END::DOUBLE AS weight
+FROM campaign_features
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT row_key, CASE WHEN {_SPLIT_DRAW} / 4294967296.0 < 0.7 THEN 'train' ELSE 'holdout' END AS split
+FROM campaign_features
+"""
+
+KFOLD_ASSIGNMENT_SQL = f"""
+SELECT row_key, ({_FOLD_DRAW} * 5 // 4294967296)::INTEGER AS fold
+FROM campaign_features WHERE {_SPLIT_DRAW} / 4294967296.0 < 0.7
+"""
+
+SPLIT_CLASS_BALANCE_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN {_SPLIT_DRAW} / 4294967296.0 < 0.7 THEN 'train' ELSE 'holdout' END AS split,
+         CASE WHEN {_SPLIT_DRAW} / 4294967296.0 < 0.7 THEN ({_FOLD_DRAW} * 5 // 4294967296)::INTEGER END AS fold,
+         y::INTEGER AS label
+  FROM campaign_features
+)
+SELECT split, fold, label, count(*)::BIGINT AS rows FROM s GROUP BY split, fold, label
+"""
+
+HOLDOUT_CLASS_COUNTS_SQL = f"""
+SELECT y::INTEGER AS true_label, count(*)::BIGINT AS rows
+FROM campaign_features WHERE {_SPLIT_DRAW} / 4294967296.0 >= 0.7 GROUP BY y::INTEGER
+"""
+
+SCORE_FIXED_MODEL_SQL = f"""
+WITH s AS (SELECT row_key, y, 1.0 / (1.0 + exp(-({_FIXED_MARGIN}))) AS p FROM campaign_features)
+SELECT row_key, [1.0 - p, p]::DOUBLE[] AS probability, CASE WHEN p > 0.5 THEN 1.0 ELSE 0.0 END::DOUBLE AS prediction,
+       y::INTEGER AS true_label
+FROM s
+"""
+
+HOLDOUT_REPORT_FIXED_MODEL_SQL = f"""
+WITH s AS (
+  SELECT y::INTEGER AS label, CASE WHEN 1.0 / (1.0 + exp(-({_FIXED_MARGIN}))) > 0.5 THEN 1.0 ELSE 0.0 END AS pred
+  FROM campaign_features WHERE {_SPLIT_DRAW} / 4294967296.0 >= 0.7
+), c AS (
+  SELECT count_if(pred = 1 AND label = 1)::DOUBLE AS tp, count_if(pred = 1 AND label = 0)::DOUBLE AS fp,
+         count_if(pred = 0 AND label = 0)::DOUBLE AS tn, count_if(pred = 0 AND label = 1)::DOUBLE AS fn,
+         count(*)::DOUBLE AS n
+  FROM s
+), r AS (
+  SELECT *, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall, (tp + tn) / nullif(n, 0) AS accuracy
+  FROM c
+)
+SELECT 'TP' AS metric, tp AS value FROM r UNION ALL SELECT 'FP', fp FROM r UNION ALL SELECT 'TN', tn FROM r
+UNION ALL SELECT 'FN', fn FROM r UNION ALL SELECT 'Precision', precision FROM r
+UNION ALL SELECT 'Recall', recall FROM r UNION ALL SELECT 'Correctly Classified', accuracy FROM r
+UNION ALL SELECT 'F1', CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END FROM r
+"""
+
+WRITE_CSV_FOLDER_SQL = "SELECT * FROM campaign_features"

@@ -36,6 +36,7 @@ from tabclf.sources.schemas import (
     FLAG_COLUMNS,
     MEASURE_COLUMNS,
     NUMERIC_COLUMNS,
+    ONE_HOT_COLUMNS,
     RAW_COLUMNS,
     TEXT_COLUMNS,
 )
@@ -126,8 +127,11 @@ def one_hot_recipe_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide one-hot file written as a headed comma folder, read back."""
     df, prep = _one_hot(spark, data_dir)
     target = job_dir(spark, "one_hot_recipe_file", data_dir) + "/csv"
-    write_csv_folder(one_hot_wide(df, prep), target)
-    return spark.read.option("header", True).option("inferSchema", True).csv(target)
+    wide = one_hot_wide(df, prep)
+    write_csv_folder(wide, target)
+    # Read back by position with the written schema: level names may differ only in case,
+    # which a header-derived schema would rename.
+    return spark.read.schema(wide.schema).option("header", True).option("enforceSchema", True).csv(target)
 
 
 # --- ordinal recipe --------------------------------------------------------------------
@@ -163,22 +167,23 @@ def _grid(spark: SparkSession, data_dir: str, features) -> list[Candidate]:
     return [Candidate(c.candidate_id, tuple(features), c.settings) for c in grid]
 
 
-def raw_to_report(spark: SparkSession, data_dir: str, folds: int = 5, parallelism: int = 8) -> DataFrame:
+def raw_to_report(spark: SparkSession, data_dir: str, folds: int = 5, parallelism: int | None = None) -> DataFrame:
     """Quarantine, ordinal preparation, keyed split on call_id, 27-point search, refit, report."""
     df = calls(spark, data_dir)
     good, bad = partition_rows(df, exact_label_ok(_c("y")) & present(FEATURE_COLUMNS))
     target = job_dir(spark, "raw_to_report", data_dir)
     bad.write.mode("overwrite").parquet(target + "/quarantine")
-    prep = fit_ordinal(good, FILE_ORDER, columns=[*FEATURE_COLUMNS, "y"], text_columns=[c for c in TEXT_COLUMNS if c != "y"])
+    prep = fit_ordinal(good, FILE_ORDER, columns=FEATURE_COLUMNS, text_columns=[c for c in TEXT_COLUMNS if c != "y"])
     labelled = good.withColumn("y", F.when(_c("y") == "yes", F.lit(1)).otherwise(F.lit(0)))
-    prepared = apply_ordinal(labelled, prep, keep=["call_id", *ROW_ID], fill_constant=0.0, skip=["y"])
+    scaled_rows = apply_ordinal(labelled, prep, keep=["call_id", *ROW_ID, "y"], fill_constant=0.0)
+    prepared = scaled_rows.select("call_id", *ROW_ID, *[_c(c) for c in FEATURE_COLUMNS], "y")
     prepared.write.mode("overwrite").parquet(target + "/prepared")
     table = spark.read.parquet(target + "/prepared")
     result = tune_and_report(table, "call_id", "y", _grid(spark, data_dir, FEATURE_COLUMNS), folds, parallelism)
     return result.report
 
 
-def raw_one_hot_to_report(spark: SparkSession, data_dir: str, folds: int = 5, parallelism: int = 8) -> DataFrame:
+def raw_one_hot_to_report(spark: SparkSession, data_dir: str, folds: int = 5, parallelism: int | None = None) -> DataFrame:
     """Quarantine, one-hot preparation as sparse indicators, keyed split on call_id, search, refit, report."""
     df = calls(spark, data_dir)
     ok = exact_label_ok(_c("y")) & flags_and_measures_ok(["default", "housing", "loan"], MEASURE_COLUMNS)
@@ -219,3 +224,120 @@ def one_hot_margin(prep: OneHotPreparation):
         return z + b
 
     return margin_fn, plain + idx_cols
+
+
+# Reference SQL (DuckDB) over ``campaign_calls``, stating exactly what the encoding, scaling,
+# quarantine and recipe jobs return; the tests compare each job with its statement.
+
+
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+def _dictionary_sql(where: str = "TRUE") -> str:
+    longs = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {_q(c)}::VARCHAR AS value, pos FROM ordered" for c in TEXT_COLUMNS
+    )
+    return f"""
+    ordered AS (SELECT *, dense_rank() OVER (ORDER BY source_file, line_no) AS pos FROM campaign_calls WHERE {where}),
+    long AS ({longs}),
+    firsts AS (SELECT column_name, value, min(pos) AS first_pos FROM long GROUP BY column_name, value),
+    dictionary AS (
+      SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY first_pos) - 1)::INTEGER AS code
+      FROM firsts
+    )"""
+
+
+def _coded_select(source: str, keep: str) -> str:
+    joins = " ".join(
+        f"LEFT JOIN dictionary d_{c} ON d_{c}.column_name = '{c}' AND d_{c}.value IS NOT DISTINCT FROM {source}.{_q(c)}::VARCHAR"
+        for c in TEXT_COLUMNS
+    )
+    codes = ", ".join(f"d_{c}.code AS {_q(c)}" for c in TEXT_COLUMNS)
+    return f"SELECT {keep}, {codes} FROM {source} {joins}"
+
+
+CATEGORY_DICTIONARY_SQL = f"WITH {_dictionary_sql()} SELECT column_name, value, code FROM dictionary"
+
+ORDINAL_ENCODE_SQL = f"WITH {_dictionary_sql()} " + _coded_select("campaign_calls", "campaign_calls.source_file, campaign_calls.line_no")
+
+BINARY_ENCODE_SQL = "SELECT source_file, line_no, " + ", ".join(
+    f"CASE WHEN {_q(c)} = 'yes' THEN 1 WHEN {_q(c)} = 'no' THEN 0 END::INTEGER AS {_q(c)}" for c in FLAG_COLUMNS
+) + " FROM campaign_calls"
+
+COLUMN_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min({_q(c)})::DOUBLE AS min_value, max({_q(c)})::DOUBLE AS max_value FROM campaign_calls"
+    for c in NUMERIC_COLUMNS
+)
+
+
+def _scaled(c: str, source: str = "") -> str:
+    col = f"{source}{_q(c)}"
+    return f"(({col}::DOUBLE - r.min_{c}) / nullif(r.max_{c} - r.min_{c}, 0))"
+
+
+def _ranges(columns, source: str, where: str = "TRUE") -> str:
+    parts = ", ".join(f"min({_q(c)})::DOUBLE AS min_{c}, max({_q(c)})::DOUBLE AS max_{c}" for c in columns)
+    return f"SELECT {parts} FROM {source} WHERE {where}"
+
+
+MINMAX_SCALE_SQL = (
+    f"WITH r AS ({_ranges(MEASURE_COLUMNS, 'campaign_calls')}) SELECT source_file, line_no, "
+    + ", ".join(f"{_scaled(c)} AS {_q(c)}" for c in MEASURE_COLUMNS)
+    + " FROM campaign_calls, r"
+)
+
+QUARANTINE_BAD_LABELS_SQL = """
+SELECT source_file, line_no, call_id, y FROM campaign_calls WHERE y IS NULL OR y NOT IN ('yes', 'no')
+"""
+
+ORDINAL_RECIPE_FILE_SQL = (
+    f"WITH {_dictionary_sql()}, coded AS ("
+    + _coded_select("campaign_calls", "campaign_calls.source_file, campaign_calls.line_no, "
+                    + ", ".join(f"campaign_calls.{_q(c)}" for c in RAW_COLUMNS if c not in TEXT_COLUMNS))
+    + f"), r AS ({_ranges(RAW_COLUMNS, 'coded')}) SELECT source_file, line_no, "
+    + ", ".join(f"{_scaled(c)} AS {_q(c)}" for c in RAW_COLUMNS)
+    + " FROM coded, r"
+)
+
+_SPLIT_CALL = "CASE WHEN ('0x' || substr(md5('split:42:' || call_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.7 THEN 'train' ELSE 'holdout' END"
+
+ORDINAL_RECIPE_FIT_ON_TRAIN_SQL = (
+    f"WITH calls AS (SELECT *, {_SPLIT_CALL} AS split FROM campaign_calls), "
+    + _dictionary_sql("split = 'train'").replace("FROM campaign_calls WHERE", "FROM calls WHERE")
+    + ", coded AS ("
+    + _coded_select("calls", "calls.source_file, calls.line_no, calls.split, "
+                    + ", ".join(f"calls.{_q(c)}" for c in RAW_COLUMNS if c not in TEXT_COLUMNS))
+    + f"), r AS ({_ranges(RAW_COLUMNS, 'coded', 'split = ' + chr(39) + 'train' + chr(39))}) SELECT source_file, line_no, split, "
+    + ", ".join(f"{_scaled(c)} AS {_q(c)}" for c in RAW_COLUMNS)
+    + " FROM coded, r"
+)
+
+_PLAIN = [c for c in RAW_COLUMNS if c not in ONE_HOT_COLUMNS and c != "y"]
+
+_LEVELS_SQL = "levels AS (" + " UNION ALL ".join(
+    f"SELECT DISTINCT {i} AS grp, '{c}' AS source_column, {_q(c)}::VARCHAR AS level, "
+    + (f"{_q(c)}::DOUBLE AS num, NULL::VARCHAR AS txt" if c == "day" else f"NULL::DOUBLE AS num, {_q(c)} AS txt")
+    + f" FROM campaign_calls WHERE {_q(c)} IS NOT NULL"
+    for i, c in enumerate(ONE_HOT_COLUMNS)
+) + "), positioned AS (SELECT *, (row_number() OVER (ORDER BY grp, num, txt COLLATE \"C\") - 1 + " + str(len(_PLAIN)) + ")::INTEGER AS position, source_column || '_' || replace(level, '.', '') AS name FROM levels)"
+
+ONE_HOT_LAYOUT_SQL = (
+    f"WITH {_LEVELS_SQL} SELECT position, name, source_column, level FROM positioned UNION ALL "
+    + " UNION ALL ".join(f"SELECT {i}, '{c}', '{c}', NULL" for i, c in enumerate(_PLAIN))
+    + f" UNION ALL SELECT (SELECT count(*) FROM levels)::INTEGER + {len(_PLAIN)}, 'y', 'y', NULL"
+)
+
+ONE_HOT_RECIPE_LONG_SQL = (
+    f"WITH {_LEVELS_SQL}, r AS ({_ranges(MEASURE_COLUMNS, 'campaign_calls')}), plain AS ("
+    + " UNION ALL ".join(
+        f"SELECT source_file, line_no, '{c}' AS name, "
+        + (f"{_scaled(c)}" if c in MEASURE_COLUMNS else f"(CASE WHEN {_q(c)} = 'yes' THEN 1 WHEN {_q(c)} = 'no' THEN 0 END)::DOUBLE")
+        + " AS value FROM campaign_calls, r"
+        for c in [*_PLAIN, "y"]
+    )
+    + "), indicators AS (SELECT c.source_file, c.line_no, l.name, "
+    + "(CASE " + " ".join(f"WHEN l.source_column = '{c}' THEN coalesce(c.{_q(c)}::VARCHAR = l.level, FALSE)" for c in ONE_HOT_COLUMNS)
+    + " END)::INTEGER::DOUBLE AS value FROM campaign_calls c, positioned l) "
+    + "SELECT * FROM plain UNION ALL SELECT * FROM indicators"
+)

@@ -54,3 +54,83 @@ def approx_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of each run's scores (rank error at most 1e-4 of the run's rows)."""
     return score_quantiles(_scores(spark, data_dir), [RUN], F.col("score"), DECILES)
+
+
+# Reference SQL (DuckDB) over the ``model_scores`` table, stating exactly what the per-run
+# jobs return; the tests compare each job with its statement.
+
+ROC_AUC_BY_RUN_SQL = """
+WITH counts AS (
+  SELECT run_id, probability[2] AS score,
+         count_if(true_label = 1)::DOUBLE AS pos, count_if(true_label = 0)::DOUBLE AS neg
+  FROM model_scores GROUP BY run_id, probability[2]
+), ranked AS (
+  SELECT run_id, pos, neg,
+         coalesce(sum(neg) OVER (PARTITION BY run_id ORDER BY score
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM counts
+)
+SELECT run_id,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM ranked GROUP BY run_id
+"""
+
+CLASS_COUNTS_BY_RUN_SQL = """
+SELECT run_id, true_label, count(*)::BIGINT AS rows FROM model_scores GROUP BY run_id, true_label
+"""
+
+CONFUSION_BY_RUN_SQL = """
+SELECT run_id,
+       count_if(prediction = 1.0 AND true_label = 1)::BIGINT AS tp,
+       count_if(prediction = 1.0 AND true_label = 0)::BIGINT AS fp,
+       count_if(prediction = 0.0 AND true_label = 0)::BIGINT AS tn,
+       count_if(prediction = 0.0 AND true_label = 1)::BIGINT AS fn
+FROM model_scores GROUP BY run_id
+"""
+
+CLASSIFICATION_METRICS_BY_RUN_SQL = """
+WITH c AS (
+  SELECT run_id,
+         count_if(prediction = 1.0 AND true_label = 1)::DOUBLE AS tp,
+         count_if(prediction = 1.0 AND true_label = 0)::DOUBLE AS fp,
+         count_if(prediction = 0.0 AND true_label = 0)::DOUBLE AS tn,
+         count_if(prediction = 0.0 AND true_label = 1)::DOUBLE AS fn,
+         count(*)::DOUBLE AS n
+  FROM model_scores GROUP BY run_id
+), r AS (
+  SELECT run_id, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall,
+         (tp + tn) / nullif(n, 0) AS accuracy
+  FROM c
+)
+SELECT run_id, precision, recall, accuracy,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
+METRICS_REPORT_BY_RUN_SQL = """
+WITH c AS (
+  SELECT run_id,
+         count_if(prediction = 1.0 AND true_label = 1)::DOUBLE AS tp,
+         count_if(prediction = 1.0 AND true_label = 0)::DOUBLE AS fp,
+         count_if(prediction = 0.0 AND true_label = 0)::DOUBLE AS tn,
+         count_if(prediction = 0.0 AND true_label = 1)::DOUBLE AS fn,
+         count(*)::DOUBLE AS n
+  FROM model_scores GROUP BY run_id
+), r AS (
+  SELECT *, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall,
+         (tp + tn) / nullif(n, 0) AS accuracy
+  FROM c
+)
+SELECT run_id, metric, value FROM (
+  SELECT run_id, 'TP' AS metric, tp AS value FROM r
+  UNION ALL SELECT run_id, 'FP', fp FROM r
+  UNION ALL SELECT run_id, 'TN', tn FROM r
+  UNION ALL SELECT run_id, 'FN', fn FROM r
+  UNION ALL SELECT run_id, 'Precision', precision FROM r
+  UNION ALL SELECT run_id, 'Recall', recall FROM r
+  UNION ALL SELECT run_id, 'Correctly Classified', accuracy FROM r
+  UNION ALL SELECT run_id, 'F1', CASE WHEN precision + recall > 0
+                                      THEN 2 * precision * recall / (precision + recall) END FROM r
+)
+"""

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclf.functions.ratios import f1_score, safe_ratio
-from tabclf.operators.running import running_totals
 
 # Names of the eight rows of the metric report, in report order.
 REPORT_METRICS = ("TP", "FP", "TN", "FN", "Precision", "Recall", "Correctly Classified", "F1")
@@ -29,21 +28,38 @@ def roc_auc(
 
     With P positives and N negatives in a group, and for each distinct score p positives,
     n negatives and ``below`` negatives at lower scores, AUC = sum p * (below + n/2) / (P*N).
-    Scores are first reduced to per-(group, score) counts (partial aggregation), then the
-    negatives below each score come from block-wise running totals. Groups lacking a class
-    get null.
+
+    Scores are first reduced to per-(group, score) counts (partial aggregation). These are
+    range-partitioned on (group, score) into blocks, so a large group spans many blocks.
+    Inside a block a window gives each score the negatives below it within the block, and
+    the block's partial numerator, positives and negatives are summed; only this small
+    per-(group, block) table is ordered by block, to add ``offset * positives`` where
+    ``offset`` is the negatives of the group's earlier blocks. The blocks are read once, so
+    their assignment needs no materialisation. Groups lacking a class get null.
     """
     group_cols = list(group_cols)
     label = F.col(label_col)
     counts = scored.groupBy(*group_cols, F.col(score_col).alias("_score")).agg(
         F.count_if(label == 1).alias("_pos"), F.count_if(label == 0).alias("_neg")
     )
-    ranked = running_totals(counts, group_cols, ["_score"], ["_neg"], num_blocks=num_blocks)
-    sums = ranked.groupBy(*group_cols).agg(
-        F.sum(F.col("_pos").cast("double") * (F.col("_neg_before").cast("double") + F.col("_neg") / F.lit(2.0))).alias("_num"),
+    blocks = num_blocks or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(blocks, *[F.col(c) for c in group_cols], F.col("_score")).withColumn(
+        "_block", F.spark_partition_id()
+    )
+    inside = Window.partitionBy(*group_cols, "_block").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_below", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
+    per_block = local.groupBy(*group_cols, "_block").agg(
+        F.sum(F.col("_pos").cast("double") * (F.col("_below").cast("double") + F.col("_neg") / F.lit(2.0))).alias("_num"),
         F.sum("_pos").alias("_P"),
         F.sum("_neg").alias("_N"),
     )
+    earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    with_offset = per_block.withColumn("_offset", F.coalesce(F.sum("_N").over(earlier), F.lit(0)))
+    sums = with_offset.groupBy(*group_cols).agg(
+        F.sum(F.col("_num") + F.col("_offset").cast("double") * F.col("_P")).alias("_num"),
+        F.sum("_P").alias("_P"),
+        F.sum("_N").alias("_N"),
+    )
     auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_num") / (F.col("_P").cast("double") * F.col("_N")))
     return sums.select(*group_cols, auc.alias("auc"))
 

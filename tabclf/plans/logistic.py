@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclf.functions.logistic import hard_prediction, margin, probability_pair, sigmoid
+from tabclf.storage import cached
 
 
 @dataclass(frozen=True)
@@ -102,8 +103,10 @@ def fit_logistic(
     settings: LogisticSettings,
     weight_col: str | None = None,
 ) -> LogisticFit:
+    """Fit one model; the assembled input is cached for the solver's passes and then released."""
     cols = [F.col(f"`{c}`") for c in [*features, label_col] + ([weight_col] if weight_col else [])]
-    return fit_assembled(assemble(df.select(*cols), features), features, settings, label_col, weight_col)
+    with cached(assemble(df.select(*cols), features)) as table:
+        return fit_assembled(table, features, settings, label_col, weight_col)
 
 
 def score(df: DataFrame, fit: LogisticFit, keep: Sequence[str], label_col: str, threshold: float = 0.5) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclf.functions.text import ASCII_CAPITALS, ASCII_DIGITS, ASCII_LETTERS, PLAIN_SPACE, class_share, log_length
+from tabclf.functions.text import ASCII_CAPITALS, ASCII_DIGITS, ASCII_LETTERS, PLAIN_SPACE, log_length, set_share
 from tabclf.operators.splits import with_split_and_fold
 
 QUALITY_FEATURES = ("f_alpha", "f_upper", "f_digit", "f_space", "f_log_len")
@@ -24,10 +24,10 @@ def document_features(documents: DataFrame, labels: DataFrame) -> DataFrame:
     text = F.col("text")
     return labelled.select(
         "doc_id",
-        class_share(text, ASCII_LETTERS).alias("f_alpha"),
-        class_share(text, ASCII_CAPITALS).alias("f_upper"),
-        class_share(text, ASCII_DIGITS).alias("f_digit"),
-        class_share(text, PLAIN_SPACE).alias("f_space"),
+        set_share(text, ASCII_LETTERS).alias("f_alpha"),
+        set_share(text, ASCII_CAPITALS).alias("f_upper"),
+        set_share(text, ASCII_DIGITS).alias("f_digit"),
+        set_share(text, PLAIN_SPACE).alias("f_space"),
         log_length(F.col("n_chars")).alias("f_log_len"),
         F.col("quality").cast("int").alias("label"),
     )

@@ -42,6 +42,16 @@ class Candidate:
     settings: LogisticSettings
 
 
+def default_parallelism(df: DataFrame) -> int:
+    """Concurrent fits by default: three per core, at most 32.
+
+    A fit of a small table is a chain of short jobs, so several fits per core keep the cores
+    busy; each concurrent fit caches its own standardized training blocks, which bounds how
+    many are worth running at once on large data.
+    """
+    return max(1, min(32, 3 * df.sparkSession.sparkContext.defaultParallelism))
+
+
 def standard_grid(
     features: Sequence[str],
     reg_params: Sequence[float] = GRID_REG_PARAMS,
@@ -83,43 +93,69 @@ def fit_candidates(
     train: DataFrame,
     candidates: Sequence[Candidate],
     label_col: str,
-    parallelism: int = 8,
+    parallelism: int | None = None,
     weight_col: str | None = None,
     names: Callable[[tuple[str, ...]], tuple[str, ...]] | None = None,
 ) -> dict[int, LogisticFit]:
-    """Fit every candidate on ``train``; one assembled, cached table per distinct feature list.
+    """Fit every candidate on ``train``; see ``fit_fold_candidates``."""
+    fits = fit_fold_candidates(train, candidates, label_col, None, [None], parallelism, weight_col, names)
+    return {cid: fit for (_, cid), fit in fits.items()}
+
+
+def fit_fold_candidates(
+    train: DataFrame,
+    candidates: Sequence[Candidate],
+    label_col: str,
+    fold_col: str | None,
+    folds: Sequence[int | None],
+    parallelism: int | None = None,
+    weight_col: str | None = None,
+    names: Callable[[tuple[str, ...]], tuple[str, ...]] | None = None,
+) -> dict[tuple[int | None, int], LogisticFit]:
+    """Fit every candidate once per fold on the training rows outside that fold.
 
     ``Candidate.features`` are the assembler inputs (numeric or vector columns); ``names``
-    maps them to the names of the assembled vector's slots when those differ (vector inputs).
-    The cached table is released in a ``finally`` block, also when a fit fails.
+    maps them to the names of the assembled vector's slots when those differ. For each
+    distinct feature list, the rows are assembled and cached once, with their fold, and every
+    (fold, candidate) fit of that list reads its rows through a fold filter on that one
+    cache, so the upstream work is shared by all folds and candidates. The fits run
+    concurrently from a thread pool of ``parallelism`` workers; candidates with identical
+    settings are fitted once. The cache is released in a ``finally`` block, also when a fit
+    fails. A fold of None means all rows.
     """
+    parallelism = parallelism or default_parallelism(train)
     by_features: dict[tuple[str, ...], list[Candidate]] = defaultdict(list)
     for cand in candidates:
         by_features[cand.features].append(cand)
-    fits: dict[int, LogisticFit] = {}
+    fits: dict[tuple[int | None, int], LogisticFit] = {}
     for features, group in by_features.items():
         extra = [weight_col] if weight_col else []
-        cols = [F.col(f"`{c}`") for c in [*features, label_col, *extra]]
+        keep = [fold_col] if fold_col else []
+        cols = [F.col(f"`{c}`") for c in [*features, label_col, *extra, *keep]]
         slot_names = names(features) if names else features
-        table = assemble(train.select(*cols), features).select("features", label_col, *extra)
+        table = assemble(train.select(*cols), features).select("features", label_col, *extra, *keep)
         table = table.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             distinct = sorted({c.settings for c in group}, key=lambda s: (s.reg_param, s.max_iter, s.elastic_net_param, s.tol))
+            tasks = [(fold, settings) for fold in folds for settings in distinct]
 
-            def fit_one(settings: LogisticSettings) -> tuple[LogisticSettings, LogisticFit]:
-                return settings, fit_assembled(table, slot_names, settings, label_col, weight_col)
+            def fit_one(task: tuple[int | None, LogisticSettings]) -> tuple[tuple[int | None, LogisticSettings], LogisticFit]:
+                fold, settings = task
+                rows = table if fold is None else table.where(F.col(fold_col) != fold)
+                return task, fit_assembled(rows, slot_names, settings, label_col, weight_col)
 
-            workers = max(1, min(parallelism, len(distinct)))
+            workers = max(1, min(parallelism, len(tasks)))
             if workers == 1:
-                results = [fit_one(s) for s in distinct]
+                results = [fit_one(t) for t in tasks]
             else:
                 with ThreadPool(workers) as pool:
-                    results = pool.map(inheritable_thread_target(fit_one), distinct)
+                    results = pool.map(inheritable_thread_target(fit_one), tasks)
         finally:
             table.unpersist()
-        by_settings = dict(results)
-        for cand in group:
-            fits[cand.candidate_id] = by_settings[cand.settings]
+        by_task = dict(results)
+        for fold in folds:
+            for cand in group:
+                fits[(fold, cand.candidate_id)] = by_task[(fold, cand.settings)]
     return fits
 
 
@@ -161,27 +197,24 @@ def score_candidates(
         def weights(fit: LogisticFit) -> list[float]:
             return [float(x) for x in fit.coefficients]
 
-    by_key: dict[int | None, list[F.Column]] = defaultdict(list)
-    for (key, cid), fit in sorted(fits.items(), key=lambda kv: (kv[0][0] is None, kv[0][0] or 0, kv[0][1])):
-        by_key[key].append(
-            F.struct(
-                F.lit(cid).alias("candidate_id"),
-                F.lit(float(fit.intercept)).alias("b"),
-                F.array(*[F.lit(x) for x in weights(fit)]).alias("w"),
-            )
-        )
-    if key_col is None:
-        models = F.array(*by_key[None])
-    else:
-        entries = []
-        for key, structs in by_key.items():
-            entries += [F.lit(key), F.array(*structs)]
-        models = F.element_at(F.create_map(*entries), F.col(key_col))
     keep = [key_col] if key_col else []
     rows = df.select(*[F.col(k) for k in keep], F.col(f"`{label_col}`").alias("label"), *[F.col(f"`{c}`") for c in input_cols or []])
-    expanded = rows.select("*", F.explode(models).alias("_m"))
-    z = margin_fn(F.col("_m.b"), F.col("_m.w"))
-    return expanded.select(*keep, F.col("_m.candidate_id").alias("candidate_id"), sigmoid(z).alias("p"), "label")
+    if key_col is None:
+        structs = [
+            F.struct(F.lit(cid).alias("candidate_id"), F.lit(float(fit.intercept)).alias("b"), F.array(*[F.lit(x) for x in weights(fit)]).alias("w"))
+            for (_, cid), fit in sorted(fits.items(), key=lambda kv: kv[0][1])
+        ]
+        expanded = rows.select("*", F.explode(F.array(*structs)).alias("_m")).select("*", "_m.*").drop("_m")
+    else:
+        # One row per (key, candidate): bounded by the number of folds and candidates, so the
+        # table is broadcast and each row meets exactly the models of its own fold.
+        spark = df.sparkSession
+        model_rows = [(key, cid, float(fit.intercept), [float(x) for x in weights(fit)]) for (key, cid), fit in fits.items()]
+        models = spark.createDataFrame(model_rows, f"{key_col} int, candidate_id int, b double, w array<double>")
+        models = models.select(key_col, "candidate_id", "b", "w")
+        expanded = rows.join(F.broadcast(models), key_col)
+    z = margin_fn(F.col("b"), F.col("w"))
+    return expanded.select(*keep, F.col("candidate_id").cast("int").alias("candidate_id"), sigmoid(z).alias("p"), "label")
 
 
 def check_fold_classes(df: DataFrame, label_col: str, fold_col: str, num_folds: int) -> dict[int, int]:
@@ -209,7 +242,7 @@ def fold_auc(
     label_col: str,
     fold_col: str,
     num_folds: int,
-    parallelism: int = 8,
+    parallelism: int | None = None,
     names: Callable[[tuple[str, ...]], tuple[str, ...]] | None = None,
     margin_fn: MarginFn | None = None,
     input_cols: Sequence[str] | None = None,
@@ -217,15 +250,12 @@ def fold_auc(
     """``(candidate_id, fold, auc, validation_rows)``: each candidate fitted on the other folds
     and scored by exact ROC AUC of P(class 1) on its fold.
 
-    For every fold, each distinct feature list is assembled and cached once and shared by all
+    Each distinct feature list is assembled and cached once and shared by all folds and
     candidates that use it; then every (fold, candidate) model scores its validation rows in
     one pass, and all AUCs come from one grouped job.
     """
     sizes = check_fold_classes(train, label_col, fold_col, num_folds)
-    fits: dict[tuple[int | None, int], LogisticFit] = {}
-    for fold in range(num_folds):
-        fitted = fit_candidates(train.where(F.col(fold_col) != fold), candidates, label_col, parallelism, names=names)
-        fits.update({(fold, cid): fit for cid, fit in fitted.items()})
+    fits = fit_fold_candidates(train, candidates, label_col, fold_col, list(range(num_folds)), parallelism, names=names)
     scored = score_candidates(train, fits, label_col, key_col=fold_col, margin_fn=margin_fn, input_cols=input_cols)
     aucs = roc_auc(scored, ["candidate_id", fold_col], "p", "label")
     size_map = F.create_map(*[x for f, n in sorted(sizes.items()) for x in (F.lit(f), F.lit(n))])
@@ -248,7 +278,7 @@ def best_candidate(board: DataFrame, digits: int = 12) -> DataFrame:
 
 
 def holdout_auc(
-    train: DataFrame, holdout: DataFrame, candidates: Sequence[Candidate], label_col: str, parallelism: int = 8
+    train: DataFrame, holdout: DataFrame, candidates: Sequence[Candidate], label_col: str, parallelism: int | None = None
 ) -> DataFrame:
     """``(candidate_id, auc)``: each candidate fitted on ``train`` and scored on ``holdout``."""
     fitted = fit_candidates(train, candidates, label_col, parallelism)

@@ -17,11 +17,13 @@ from tabclf.functions.hashing import fold_number, is_training
 from tabclf.operators.columns import checked_binary_label
 from tabclf.operators.metrics import metrics_report
 from tabclf.plans.logistic import LogisticFit
+from tabclf.storage import cached, settle
 from tabclf.plans.search import (
     Candidate,
     MarginFn,
     best_candidate,
     candidate_by_id,
+    default_parallelism,
     fit_candidates,
     fold_auc,
     leaderboard,
@@ -42,12 +44,6 @@ class TuningResult:
     report: DataFrame
 
 
-def settle(small: DataFrame) -> DataFrame:
-    """Compute a small result once (one row per candidate and fold) and keep it as a local table,
-    so later steps that read it do not repeat the scoring job."""
-    return small.sparkSession.createDataFrame(small.collect(), small.schema)
-
-
 def keyed_frames(df: DataFrame, key_col: str, label_col: str, num_folds: int, train_fraction: float = 0.7, seed: int = 42):
     """(training rows with ``fold``, holdout rows); the label is checked to be 0 or 1."""
     key = F.col(key_col)
@@ -63,7 +59,7 @@ def tune_and_report(
     label_col: str,
     candidates: Sequence[Candidate],
     num_folds: int = 5,
-    parallelism: int = 8,
+    parallelism: int | None = None,
     train_fraction: float = 0.7,
     seed: int = 42,
     names: Callable[[tuple[str, ...]], tuple[str, ...]] | None = None,
@@ -71,16 +67,21 @@ def tune_and_report(
     input_cols: Sequence[str] | None = None,
 ) -> TuningResult:
     """Search, refit and report. ``names``, ``margin_fn`` and ``input_cols`` describe feature
-    layouts other than one numeric column per coefficient (see ``score_candidates``)."""
-    train, holdout = keyed_frames(df, key_col, label_col, num_folds, train_fraction, seed)
-    per_fold = settle(
-        fold_auc(train, candidates, label_col, "fold", num_folds, parallelism, names, margin_fn, input_cols)
-    )
-    board = leaderboard(per_fold)
-    best = best_candidate(board)
-    best_row = best.first()
-    winner = candidate_by_id(candidates, int(best_row["candidate_id"]))
-    model = fit_candidates(train, [winner], label_col, parallelism, names=names)[winner.candidate_id]
-    scored = predictions(holdout, model, label_col, keep=[key_col], margin_fn=margin_fn)
-    report = metrics_report(scored, [], "prediction", "label")
+    layouts other than one numeric column per coefficient (see ``score_candidates``).
+
+    The input is cached while the job runs; the per-fold scores and the report are small and
+    are returned as local tables.
+    """
+    parallelism = parallelism or default_parallelism(df)
+    with cached(df) as rows:
+        train, holdout = keyed_frames(rows, key_col, label_col, num_folds, train_fraction, seed)
+        per_fold = settle(
+            fold_auc(train, candidates, label_col, "fold", num_folds, parallelism, names, margin_fn, input_cols)
+        )
+        board = settle(leaderboard(per_fold))
+        best = settle(best_candidate(board))
+        winner = candidate_by_id(candidates, int(best.first()["candidate_id"]))
+        model = fit_candidates(train, [winner], label_col, parallelism, names=names)[winner.candidate_id]
+        scored = predictions(holdout, model, label_col, keep=[key_col], margin_fn=margin_fn)
+        report = settle(metrics_report(scored, [], "prediction", "label"))
     return TuningResult(per_fold, board, best, winner, model, scored, report)

@@ -10,8 +10,11 @@ jobs resume instead of starting over, and batch writes replace their earlier out
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,3 +33,25 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over the given inputs."""
     digest = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/tabclf/{job}/{digest}"
+
+
+@contextmanager
+def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Persist ``df`` for the duration of a block and release it afterwards, also on failure.
+
+    Used for the input of iterative work (solvers make many passes), so the upstream plan,
+    which may parse text or join tables, runs once. A lost executor's blocks are recomputed
+    from the lineage.
+    """
+    kept = df.persist(level)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def settle(small: DataFrame) -> DataFrame:
+    """Compute a small result now (a report, a leaderboard: rows bounded by the number of
+    metrics or candidates) and return it as a local table, so it stays valid after the
+    caches it was computed from are released."""
+    return small.sparkSession.createDataFrame(small.collect(), small.schema)
