@@ -72,3 +72,7 @@ def stream_score_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "stream_score_fixed_model", data_dir)
     stream = table_stream(spark, data_dir, "campaign_features", FEATURES_SCHEMA)
     return run_scoring(stream, FIXED_MODEL, ["row_key"], "y", root + "/scores", root + "/checkpoint")
+
+
+# Reference SQL (DuckDB): after all input, the calls table holds exactly the good-label rows.
+STREAM_INGEST_CALLS_SQL = "SELECT * FROM campaign_calls WHERE y IN ('yes', 'no')"
