@@ -149,7 +149,7 @@ def fit_fold_candidates(
                 results = [fit_one(t) for t in tasks]
             else:
                 with ThreadPool(workers) as pool:
-                    results = pool.map(inheritable_thread_target(fit_one), tasks)
+                    results = pool.map(inheritable_thread_target(train.sparkSession)(fit_one), tasks)
         finally:
             table.unpersist()
         by_task = dict(results)
