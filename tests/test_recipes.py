@@ -82,7 +82,7 @@ def test_null_is_a_level_and_unseen_values_give_null(spark):
 
 def test_codes_compare_text_exactly(spark):
     # Made-up levels differing only in case, spaces and Unicode form.
-    values = ["retraité", "retraité", "Retraité", " retraité", "retraité"]
+    values = ["retrait\u00e9", "retraite\u0301", "Retrait\u00e9", " retrait\u00e9", "retrait\u00e9"]
     df = spark.createDataFrame(list(enumerate(values)), "row_id int, c string")
     codes = {r["value"]: r["code"] for r in category_dictionary(df, ["c"], ["row_id"]).collect()}
     assert len(codes) == 4 and codes["retraité"] == 0
