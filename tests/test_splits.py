@@ -16,7 +16,7 @@ def test_draw_matches_sql_statement(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k bigint")
     got = {r["k"]: r["h"] for r in df.select("k", key_hash(F.col("k"), split_salt()).alias("h")).collect()}
     for k in keys:
-        sql = f"SELECT ('0x' || substr(md5('split:42:' || {k}::BIGINT::VARCHAR), 1, 8))::BIGINT"
+        sql = f"SELECT ('0x' || substr(md5('split:42:' || ({k})::BIGINT::VARCHAR), 1, 8))::BIGINT"
         assert got[k] == duckdb.sql(sql).fetchall()[0][0]
 
 
