@@ -41,7 +41,7 @@ from tabclf.sources.schemas import (
     TEXT_COLUMNS,
 )
 from tabclf.sources.tables import read_table
-from tabclf.storage import job_dir
+from tabclf.storage import case_sensitive, job_dir
 
 FILE_ORDER = ("source_file", "line_no")
 ROW_ID = ["source_file", "line_no"]
@@ -127,11 +127,13 @@ def one_hot_recipe_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide one-hot file written as a headed comma folder, read back."""
     df, prep = _one_hot(spark, data_dir)
     target = job_dir(spark, "one_hot_recipe_file", data_dir) + "/csv"
-    wide = one_hot_wide(df, prep)
-    write_csv_folder(wide, target)
-    # Read back by position with the written schema: level names may differ only in case,
-    # which a header-derived schema would rename.
-    return spark.read.schema(wide.schema).option("header", True).option("enforceSchema", True).csv(target)
+    # Level names may differ only in case ('cellular', 'Cellular'); the file keeps them
+    # exactly, so the wide table is built and written with case-sensitive names. Reading the
+    # folder back with its header under the session's own setting, Spark makes names that
+    # differ only in case unique by appending their position.
+    with case_sensitive(spark):
+        write_csv_folder(one_hot_wide(df, prep), target)
+    return spark.read.option("header", True).option("inferSchema", True).csv(target)
 
 
 # --- ordinal recipe --------------------------------------------------------------------

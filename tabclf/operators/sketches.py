@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 BROADCAST_GROUPS = 2_000
 
 
-def level_cardinality(df: DataFrame, columns: Sequence[str], exact_below: int = 1_000, rsd: float = 0.01) -> DataFrame:
+def level_cardinality(df: DataFrame, columns: Sequence[str], exact_below: int = 1_000, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct non-null values per column: ``(column_name, levels)``.
 
-    A HyperLogLog++ sketch estimates every column in one pass. Columns estimated below
-    ``exact_below`` are then counted exactly; their distinct values are few, so that second
-    pass moves little data. High-cardinality columns keep the sketch estimate.
+    A HyperLogLog++ sketch (relative standard error ``rsd``; 2% keeps the estimate within 10%
+    with a margin of five standard errors) estimates every column in one pass. Columns
+    estimated below ``exact_below`` are then counted exactly; their distinct values are few,
+    so that second pass moves little data. High-cardinality columns keep the sketch estimate.
     """
     estimates = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(c) for c in columns]).first()
     small = [c for c in columns if estimates[c] < exact_below]
