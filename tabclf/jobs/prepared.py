@@ -324,3 +324,37 @@ UNION ALL SELECT 'F1', CASE WHEN precision + recall > 0 THEN 2 * precision * rec
 """
 
 WRITE_CSV_FOLDER_SQL = "SELECT * FROM campaign_features"
+
+
+def shared_prefix_pipeline_leaderboard(spark: SparkSession, data_dir: str, folds: int = 2) -> DataFrame:
+    """Cross-validate a Spark ML pipeline (feature list -> min-max scaler fitted per fold ->
+    logistic regression) over parameter-grid rows 0-80, fitting each distinct upstream
+    setting (feature list and its scaler) once per fold: ``(candidate_id, mean_auc)``."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+
+    from tabclf.functions.hashing import fold_number
+    from tabclf.plans.pipeline_search import SharedPrefixCrossValidator
+
+    grid = _grid(spark, data_dir, 0, 80)
+    assembler = VectorAssembler(outputCol="raw")
+    scaler = MinMaxScaler(inputCol="raw", outputCol="features")
+    lr = LogisticRegression(labelCol="label")
+    pipeline = Pipeline(stages=[assembler, scaler, lr])
+    maps = [
+        {
+            assembler.inputCols: list(c.features),
+            lr.regParam: c.settings.reg_param,
+            lr.elasticNetParam: c.settings.elastic_net_param,
+            lr.maxIter: c.settings.max_iter,
+        }
+        for c in grid
+    ]
+    with cached(training_rows(_labelled(prepared(spark, data_dir)), KEY)) as train:
+        rows = train.withColumn("label", F.col(LABEL).cast("double")).withColumn("fold", fold_number(F.col(KEY), folds))
+        result = SharedPrefixCrossValidator(pipeline, maps, BinaryClassificationEvaluator(), "fold", folds, parallelism=8).fit(rows)
+    return spark.createDataFrame(
+        [(c.candidate_id, float(m)) for c, m in zip(grid, result.avg_metrics)], "candidate_id int, mean_auc double"
+    )
