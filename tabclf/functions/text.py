@@ -1,34 +1,33 @@
 """Character statistics of text columns.
 
-Lengths are counted in Unicode code points (Spark's ``char_length``). A character set is
-counted by deleting its members with ``translate`` and measuring how much shorter the text
-got: one linear pass per set, with no regular expression engine involved.
+Lengths are counted in Unicode code points (Spark's ``char_length``). A character class is
+counted by deleting every run of characters outside it with one regular expression and
+measuring what is left; deleting runs rather than single characters keeps the number of
+replacements small on long texts.
 """
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Character sets of the document statistics: ASCII letters [A-Za-z], ASCII capitals [A-Z],
-# ASCII digits [0-9] and the plain space U+0020.
-ASCII_LETTERS = string.ascii_uppercase + string.ascii_lowercase
-ASCII_CAPITALS = string.ascii_uppercase
-ASCII_DIGITS = string.digits
+# Character classes of the document statistics (regular-expression class bodies):
+# ASCII letters [A-Za-z], ASCII capitals [A-Z], ASCII digits [0-9] and the plain space U+0020.
+ASCII_LETTERS = "A-Za-z"
+ASCII_CAPITALS = "A-Z"
+ASCII_DIGITS = "0-9"
 PLAIN_SPACE = " "
 
 
-def set_count(text: Column, chars: str) -> Column:
-    """Number of code points of ``text`` that are in ``chars``."""
-    return F.char_length(text) - F.char_length(F.translate(text, chars, ""))
+def class_count(text: Column, char_class: str) -> Column:
+    """Number of code points of ``text`` inside the character class."""
+    return F.char_length(F.regexp_replace(text, f"[^{char_class}]+", ""))
 
 
-def set_share(text: Column, chars: str) -> Column:
-    """Share of the code points of ``text`` that are in ``chars``; null for null or empty text."""
+def class_share(text: Column, char_class: str) -> Column:
+    """Share of the code points of ``text`` inside ``char_class``; null for null or empty text."""
     total = F.char_length(text)
-    return F.when(total > 0, set_count(text, chars) / total)
+    return F.when(total > 0, class_count(text, char_class) / total)
 
 
 def log_length(n_chars: Column) -> Column:

@@ -196,9 +196,8 @@ def raw_one_hot_to_report(spark: SparkSession, data_dir: str, folds: int = 5, pa
     with_level_index(good, prep, keep=["call_id"]).write.mode("overwrite").parquet(target + "/prepared")
     indexed = spark.read.parquet(target + "/prepared")
     vectors, inputs = with_indicator_vectors(indexed, prep)
-    slot_names = tuple(prep.plain) + tuple(
-        r["name"] for r in prep.layout.select("position", "name").orderBy("position").collect()
-    )
+    # Coefficient slots are named by position: the level texts stay in the layout table.
+    slot_names = tuple(prep.plain) + tuple(f"slot_{i}" for i in range(len(prep.plain), prep.width))
     margin_fn, input_cols = one_hot_margin(prep)
     result = tune_and_report(
         vectors, "call_id", "y", _grid(spark, data_dir, inputs), folds, parallelism,
