@@ -23,15 +23,30 @@ def category_dictionary(df: DataFrame, columns: Sequence[str], order_cols: Seque
     """``(column_name, value, code)``: each column's distinct values numbered 0..n-1 by first appearance.
 
     Null is a value with its own code. Values are compared as text, exactly.
+
+    The first position of each value is found in two steps. A minimum over a struct would
+    make Spark sort every unpivoted row; instead the last ordering column (a number, such as
+    the line) is minimised per (column, value, leading ordering columns) with a hash
+    aggregate, and only that much smaller table is reduced to one position per value.
     """
-    position = F.struct(*[F.col(f"`{c}`") for c in order_cols]).alias("_pos")
-    wide = df.select(position, *[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
-    long = wide.unpivot(["_pos"], list(columns), "column_name", "value")
-    firsts = long.groupBy("column_name", "value").agg(F.min("_pos").alias("_first")).withColumn("_one", F.lit(1))
+    firsts = first_positions(df, columns, order_cols).withColumn("_one", F.lit(1))
     ranked = running_totals(firsts, ["column_name"], ["_first"], ["_one"])
     return ranked.select("column_name", "value", F.col("_one_before").cast("int").alias("code"))
 
 
+def first_positions(df: DataFrame, columns: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """``(column_name, value, _first)``: each value's earliest position, a struct of ``order_cols``."""
+    order_cols = list(order_cols)
+    lead, last = order_cols[:-1], order_cols[-1]
+    wide = df.select(*[F.col(f"`{c}`") for c in order_cols], *[F.col(f"`{c}`").cast("string").alias(f"_v_{c}") for c in columns])
+    long = wide.unpivot(order_cols, [f"_v_{c}" for c in columns], "column_name", "value").withColumn(
+        "column_name", F.substring("column_name", 4, 1 << 20)
+    )
+    earliest = long.groupBy("column_name", "value", *lead).agg(F.min(F.col(f"`{last}`")).alias("_last"))
+    position = F.struct(*[F.col(f"`{c}`").alias(c) for c in lead], F.col("_last").alias(last))
+    return earliest.groupBy("column_name", "value").agg(F.min(position).alias("_first"))
+
+
 def _level_counts(dictionary: DataFrame) -> dict[str, int]:
     return {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabclf.operators.encoding import first_positions
 from tabclf.operators.quarantine import exact_label_ok
 from tabclf.operators.running import running_totals
 from tabclf.plans.logistic import LogisticFit, score
@@ -66,11 +67,7 @@ def run_dictionary(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         known = read_batches(spark, root, DICTIONARY_SCHEMA, before=batch_id).select("column_name", "value", "code")
-        position = F.struct(*[F.col(c) for c in order_cols]).alias("_pos")
-        long = batch.select(position, *[F.col(f"`{c}`").cast("string").alias(c) for c in columns]).unpivot(
-            ["_pos"], columns, "column_name", "value"
-        )
-        firsts = long.groupBy("column_name", "value").agg(F.min("_pos").alias("_first"))
+        firsts = first_positions(batch, columns, order_cols)
         fresh = firsts.join(
             known, (firsts["column_name"] == known["column_name"]) & firsts["value"].eqNullSafe(known["value"]), "left_anti"
         ).withColumn("_one", F.lit(1))
