@@ -126,19 +126,17 @@ def one_hot_levels(df: DataFrame, columns: Sequence[str], first_position: int =
     values = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
     distinct = values.distinct().withColumn("_one", F.lit(1)).withColumn("_all", F.lit(0))
     ordered = running_totals(distinct, ["_all"], ["group", "num", "txt"], ["_one"])
-    within = running_totals(distinct, ["group"], ["num", "txt"], ["_one"]).select(
-        "group", "level", F.col("_one_before").alias("index")
-    )
+    # A level's index inside its column is its overall rank minus the rank of the column's
+    # first level (one row per column).
+    starts = ordered.groupBy("group").agg(F.min("_one_before").alias("_start"))
     names = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("group") + 1)
-    layout = ordered.select(
+    return ordered.join(F.broadcast(starts), "group").select(
         (F.col("_one_before") + F.lit(first_position)).cast("int").alias("position"),
         F.concat(names, F.lit("_"), F.translate(F.col("level"), ".", "")).alias("name"),
         names.alias("source_column"),
         "level",
         "group",
-    )
-    return layout.join(within, ["group", "level"]).select(
-        "position", "name", "source_column", "level", "group", F.col("index").cast("int").alias("index")
+        (F.col("_one_before") - F.col("_start")).cast("int").alias("index"),
     )
 
 
