@@ -47,12 +47,14 @@ def test_job_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_dictionary_and_codes_on_other_tables(spark, data_root, folder):
-    data_dir = f"{data_root}/{folder}"
-    assert_same(raw.category_dictionary_job(spark, data_dir), data_dir, raw.CATEGORY_DICTIONARY_SQL)
-    assert_same(raw.ordinal_encode(spark, data_dir), data_dir, raw.ORDINAL_ENCODE_SQL)
-    assert_same(scores.roc_auc_by_run(spark, data_dir), data_dir, scores.ROC_AUC_BY_RUN_SQL)
+ODD_CASES = [c for c in CASES if not c[0].startswith("stream_")]
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name, job, sql):
+    """The same comparisons over the copy of the tables with nulls, repeated rows and keys."""
+    data_dir = f"{data_root}/odd"
+    assert_same(job(spark, data_dir), data_dir, sql)
 
 
 def test_one_hot_long_matches_reference_sql(spark, sf0001):
