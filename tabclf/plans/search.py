@@ -42,6 +42,17 @@ class Candidate:
     settings: LogisticSettings
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table with fewer partitions than the cluster has cores one partition per core.
+
+    A small input file is a single partition; the work fanned out from it (every fit's passes,
+    every candidate's scores) would otherwise run in one task. Tables that already have enough
+    partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def default_parallelism(df: DataFrame) -> int:
     """Concurrent fits by default: three per core, at most 32.
 
@@ -133,7 +144,7 @@ def fit_fold_candidates(
         keep = [fold_col] if fold_col else []
         cols = [F.col(f"`{c}`") for c in [*features, label_col, *extra, *keep]]
         slot_names = names(features) if names else features
-        table = assemble(train.select(*cols), features).select("features", label_col, *extra, *keep)
+        table = spread(assemble(train.select(*cols), features).select("features", label_col, *extra, *keep))
         table = table.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             distinct = sorted({c.settings for c in group}, key=lambda s: (s.reg_param, s.max_iter, s.elastic_net_param, s.tol))
@@ -198,7 +209,7 @@ def score_candidates(
             return [float(x) for x in fit.coefficients]
 
     keep = [key_col] if key_col else []
-    rows = df.select(*[F.col(k) for k in keep], F.col(f"`{label_col}`").alias("label"), *[F.col(f"`{c}`") for c in input_cols or []])
+    rows = spread(df.select(*[F.col(k) for k in keep], F.col(f"`{label_col}`").alias("label"), *[F.col(f"`{c}`") for c in input_cols or []]))
     if key_col is None:
         structs = [
             F.struct(F.lit(cid).alias("candidate_id"), F.lit(float(fit.intercept)).alias("b"), F.array(*[F.lit(x) for x in weights(fit)]).alias("w"))
