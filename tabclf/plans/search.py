@@ -45,9 +45,11 @@ class Candidate:
 def spread(df: DataFrame) -> DataFrame:
     """Give a table with fewer partitions than the cluster has cores one partition per core.
 
-    A small input file is a single partition; the work fanned out from it (every fit's passes,
-    every candidate's scores) would otherwise run in one task. Tables that already have enough
-    partitions are left as they are.
+    Used before work is fanned out from a table (every candidate's scores of every row): a
+    small input file is a single partition, and the expanded rows would otherwise be produced
+    by one task. Tables that already have enough partitions are left as they are. Tables that
+    solvers read many times are not spread: their jobs are short, and more tasks per job only
+    add scheduling time.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
@@ -144,7 +146,7 @@ def fit_fold_candidates(
         keep = [fold_col] if fold_col else []
         cols = [F.col(f"`{c}`") for c in [*features, label_col, *extra, *keep]]
         slot_names = names(features) if names else features
-        table = spread(assemble(train.select(*cols), features).select("features", label_col, *extra, *keep))
+        table = assemble(train.select(*cols), features).select("features", label_col, *extra, *keep)
         table = table.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             distinct = sorted({c.settings for c in group}, key=lambda s: (s.reg_param, s.max_iter, s.elastic_net_param, s.tol))

@@ -30,8 +30,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over the given inputs."""
-    digest = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:16]
+    """A stable folder for one job over the given inputs and this version of the library
+    (a newer version never resumes state written by an older one)."""
+    from tabclf import __version__
+
+    digest = hashlib.sha1("\n".join([__version__, *inputs]).encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/tabclf/{job}/{digest}"
 
 
