@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclf.functions.hashing import is_training
-from tabclf.operators.columns import checked_binary_label, with_class_weight, with_label
+from tabclf.operators.columns import checked_binary_label, count_where, rename_columns, with_class_weight, with_label
 from tabclf.operators.metrics import class_counts, metrics_report
 from tabclf.operators.splits import holdout_rows, split_class_balance, training_rows, with_split, with_split_and_fold
 from tabclf.plans.logistic import LogisticFit, converged, fit_logistic, score
@@ -358,3 +358,68 @@ def shared_prefix_pipeline_leaderboard(spark: SparkSession, data_dir: str, folds
     return spark.createDataFrame(
         [(c.candidate_id, float(m)) for c, m in zip(grid, result.avg_metrics)], "candidate_id int, mean_auc double"
     )
+
+
+# --- small projections and counts ------------------------------------------------------
+
+
+def rename_holdout_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout rows with the checked label renamed to ``trueLabel``, as scored tables name it;
+    renames of absent columns (such as a dotted one-hot name) are ignored."""
+    holdout = holdout_rows(with_label(prepared(spark, data_dir)), KEY)
+    return rename_columns(holdout, {"label": "trueLabel", "job_admin.": "job_admin"})
+
+
+def holdout_filtered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven counts printed for a scored holdout (class totals, the four confusion cells and
+    the row count), taken by the fixed model in one pass over the rows."""
+    holdout = holdout_rows(_labelled(prepared(spark, data_dir)), KEY)
+    scored = rename_columns(predictions(holdout, FIXED_MODEL, LABEL), {"label": "trueLabel"})
+    return count_where(
+        scored,
+        {
+            "positives": "trueLabel == 1",
+            "negatives": "trueLabel == 0",
+            "tp": "prediction == 1.0 AND trueLabel == 1",
+            "fp": "prediction == 1.0 AND trueLabel == 0",
+            "tn": "prediction == 0.0 AND trueLabel == 0",
+            "fn": "prediction == 0.0 AND trueLabel == 1",
+            "rows": F.lit(True),
+        },
+    )
+
+
+def pipeline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Spark ML pipeline (vector assembly, then ridge logistic regression with penalty 0.01
+    run to convergence) fitted on the training split: its intercept and coefficients."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    train = training_rows(_labelled(prepared(spark, data_dir)), KEY)
+    stages = [
+        VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features"),
+        LogisticRegression(labelCol=LABEL, regParam=0.01, elasticNetParam=0.0, maxIter=1000, tol=1e-12),
+    ]
+    with cached(train.select(*[F.col(f"`{c}`") for c in (*FEATURE_COLUMNS, LABEL)])) as rows:
+        model = Pipeline(stages=stages).fit(rows).stages[-1]
+    fit = LogisticFit(FEATURE_COLUMNS, float(model.intercept), tuple(float(x) for x in model.coefficients.toArray()))
+    return fit.terms(spark)
+
+
+RENAME_HOLDOUT_LABEL_SQL = f"""
+SELECT row_key, {_FEATURES_LIST}, y::INTEGER AS "trueLabel"
+FROM campaign_features WHERE {_SPLIT_DRAW} / 4294967296.0 >= 0.7
+"""
+
+HOLDOUT_FILTERED_COUNTS_SQL = f"""
+WITH s AS (
+  SELECT y::INTEGER AS t, CASE WHEN 1.0 / (1.0 + exp(-({_FIXED_MARGIN}))) > 0.5 THEN 1.0 ELSE 0.0 END AS pred
+  FROM campaign_features WHERE {_SPLIT_DRAW} / 4294967296.0 >= 0.7
+)
+SELECT count_if(t = 1)::BIGINT AS positives, count_if(t = 0)::BIGINT AS negatives,
+       count_if(pred = 1 AND t = 1)::BIGINT AS tp, count_if(pred = 1 AND t = 0)::BIGINT AS fp,
+       count_if(pred = 0 AND t = 0)::BIGINT AS tn, count_if(pred = 0 AND t = 1)::BIGINT AS fn,
+       count(*)::BIGINT AS rows
+FROM s
+"""

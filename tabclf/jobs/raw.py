@@ -342,3 +342,18 @@ ONE_HOT_RECIPE_LONG_SQL = (
     + " END)::INTEGER::DOUBLE AS value FROM campaign_calls c, positioned l) "
     + "SELECT * FROM plain UNION ALL SELECT * FROM indicators"
 )
+
+
+def move_label_and_key_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw call records with the label and then the call key moved to the end, every other
+    column keeping its order; names that are not columns are skipped."""
+    from tabclf.operators.columns import move_columns_last
+
+    return move_columns_last(calls(spark, data_dir), ["y", "call_id", "not_a_column"])
+
+
+MOVE_LABEL_AND_KEY_LAST_SQL = (
+    "SELECT client_id, source_file, line_no, logged_at, "
+    + ", ".join(_q(c) for c in RAW_COLUMNS if c != "y")
+    + ', y, call_id FROM campaign_calls'
+)

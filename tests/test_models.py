@@ -101,3 +101,11 @@ def test_constant_feature_gets_zero_coefficient(spark):
     df = spark.createDataFrame(rows, "x double, k double, y int")
     fit = fit_logistic(df.withColumn("x", F.col("x") + F.rand(1)), ["x", "k"], "y", converged(0.1))
     assert fit.coefficients[1] == 0.0
+
+
+def test_pipeline_fit_equals_the_direct_fit(spark, sf0001):
+    direct = {r["term"]: r["coefficient"] for r in prepared.logistic_fit_converged(spark, sf0001).collect()}
+    piped = {r["term"]: r["coefficient"] for r in prepared.pipeline_fit(spark, sf0001).collect()}
+    assert piped.keys() == direct.keys()
+    for term, value in direct.items():
+        assert piped[term] == pytest.approx(value, rel=1e-6, abs=1e-8)

@@ -14,6 +14,9 @@ CASES = [
     ("classification_metrics_by_run", scores.classification_metrics_by_run, scores.CLASSIFICATION_METRICS_BY_RUN_SQL),
     ("metrics_report_by_run", scores.metrics_report_by_run, scores.METRICS_REPORT_BY_RUN_SQL),
     ("label_projection", prepared.label_projection, prepared.LABEL_PROJECTION_SQL),
+    ("rename_columns", prepared.rename_holdout_label, prepared.RENAME_HOLDOUT_LABEL_SQL),
+    ("move_columns_last", raw.move_label_and_key_last, raw.MOVE_LABEL_AND_KEY_LAST_SQL),
+    ("filtered_count", prepared.holdout_filtered_counts, prepared.HOLDOUT_FILTERED_COUNTS_SQL),
     ("assemble_features", prepared.assemble_features, prepared.ASSEMBLE_FEATURES_SQL),
     ("class_weights", prepared.class_weights, prepared.CLASS_WEIGHTS_SQL),
     ("train_test_split", prepared.train_test_split, prepared.TRAIN_TEST_SPLIT_SQL),
