@@ -27,7 +27,7 @@ from tabclf.functions.logistic import hard_prediction, margin, sigmoid
 from tabclf.operators.metrics import roc_auc
 from tabclf.plans.logistic import LogisticFit, LogisticSettings, assemble, fit_assembled
 
-# The reference grid: penalty strengths, then iteration caps, then L1 shares (varying fastest).
+# The standard 27-point grid: penalty strengths, then iteration caps, then L1 shares (varying fastest).
 GRID_REG_PARAMS = (0.01, 0.5, 2.0)
 GRID_MAX_ITERS = (1, 5, 10)
 GRID_ELASTIC_NET_PARAMS = (0.0, 0.5, 1.0)

@@ -1,6 +1,6 @@
 """The train-and-report workflow: keyed split, k-fold search, refit and holdout report.
 
-``tune_and_report`` is the whole job of the reference workload as one function: it checks
+``tune_and_report`` is the whole tuning job as one function: it checks
 the label, splits by a hash of the row key, cross-validates the candidates, refits the winner
 on every training row, scores the holdout and returns the eight-row metric report.
 """
