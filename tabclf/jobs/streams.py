@@ -19,12 +19,14 @@ from tabclf.streaming.jobs import run_dictionary, run_ingest, run_scoring, run_u
 FILE_ORDER = ("source_file", "line_no")
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Files named ``<name>.parquet`` or ``<name>*.parquet`` under ``data_dir`` as a stream."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+    """Files named ``<name>.parquet`` or ``<name>*.parquet`` under ``data_dir`` as a stream.
+
+    A micro batch takes at most ``files_per_batch`` new files, so a large backlog is worked
+    through in several batches rather than one.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(data_dir)
 
 
 def stream_ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
