@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclf.functions.hashing import is_training
 from tabclf.operators.columns import checked_binary_label, count_where, rename_columns, with_class_weight, with_label
 from tabclf.operators.metrics import class_counts, metrics_report
 from tabclf.operators.splits import holdout_rows, split_class_balance, training_rows, with_split, with_split_and_fold

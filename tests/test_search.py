@@ -4,7 +4,6 @@ candidate alone, fits are shared, caches are released, ties go to the lowest id.
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 import tabclf.plans.search as search
 from tabclf.jobs import prepared
