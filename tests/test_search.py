@@ -18,7 +18,9 @@ SHORT = ("age", "duration", "poutcome")
 @pytest.fixture()
 def train(spark, sf0001):
     rows, _ = keyed_frames(prepared.prepared(spark, sf0001), "row_key", "y", 2)
-    return rows.cache()
+    kept = rows.cache()
+    yield kept
+    kept.unpersist()
 
 
 def _scores(df):
