@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
+from functools import partial
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
@@ -161,8 +162,11 @@ def fit_fold_candidates(
             if workers == 1:
                 results = [fit_one(t) for t in tasks]
             else:
+                # One wrapper per task: each carries its own copy of this thread's local
+                # properties, so concurrent fits never share (and race on) one copy.
+                calls = [inheritable_thread_target(train.sparkSession)(partial(fit_one, t)) for t in tasks]
                 with ThreadPool(workers) as pool:
-                    results = pool.map(inheritable_thread_target(train.sparkSession)(fit_one), tasks)
+                    results = pool.map(lambda call: call(), calls)
         finally:
             table.unpersist()
         by_task = dict(results)

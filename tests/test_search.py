@@ -58,6 +58,7 @@ def test_each_setting_is_fitted_once_per_fold(train, monkeypatch):
 
 
 def test_cache_is_released_after_a_failed_fit(spark, train):
+    train.count()
     before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
     bad = [Candidate(0, SHORT, LogisticSettings(0.01, 2.0, 5))]
     with pytest.raises(Exception):
