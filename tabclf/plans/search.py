@@ -28,6 +28,9 @@ from tabclf.functions.logistic import hard_prediction, margin, sigmoid
 from tabclf.operators.metrics import roc_auc
 from tabclf.plans.logistic import LogisticFit, LogisticSettings, assemble, fit_assembled
 
+# Largest model table (coefficients of all models together) that is shipped to every task.
+BROADCAST_MODEL_CELLS = 10_000_000
+
 # The standard 27-point grid: penalty strengths, then iteration caps, then L1 shares (varying fastest).
 GRID_REG_PARAMS = (0.01, 0.5, 2.0)
 GRID_MAX_ITERS = (1, 5, 10)
@@ -223,13 +226,15 @@ def score_candidates(
         ]
         expanded = rows.select("*", F.explode(F.array(*structs)).alias("_m")).select("*", "_m.*").drop("_m")
     else:
-        # One row per (key, candidate): bounded by the number of folds and candidates, so the
-        # table is broadcast and each row meets exactly the models of its own fold.
+        # One row per (key, candidate), each row meeting exactly the models of its own fold.
+        # The table's size is the number of models times their width; it is broadcast when
+        # that is within BROADCAST_MODEL_CELLS (wide one-hot models may exceed it).
         spark = df.sparkSession
         model_rows = [(key, cid, float(fit.intercept), [float(x) for x in weights(fit)]) for (key, cid), fit in fits.items()]
         models = spark.createDataFrame(model_rows, f"{key_col} int, candidate_id int, b double, w array<double>")
         models = models.select(key_col, "candidate_id", "b", "w")
-        expanded = rows.join(F.broadcast(models), key_col)
+        cells = sum(len(r[3]) + 1 for r in model_rows)
+        expanded = rows.join(F.broadcast(models) if cells <= BROADCAST_MODEL_CELLS else models, key_col)
     z = margin_fn(F.col("b"), F.col("w"))
     return expanded.select(*keep, F.col("candidate_id").cast("int").alias("candidate_id"), sigmoid(z).alias("p"), "label")
 
