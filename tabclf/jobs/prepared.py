@@ -86,6 +86,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the prepared file with its keyed split, 'train' (about 70%) or 'holdout'."""
     return with_split(prepared(spark, data_dir).select(KEY), KEY)
 
 
@@ -111,10 +112,12 @@ def holdout_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the prepared file scored by the fixed model: probabilities, prediction, true label."""
     return score(prepared(spark, data_dir), FIXED_MODEL, [KEY], LABEL)
 
 
 def holdout_report_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-row metric report of the fixed model on the holdout rows."""
     holdout = holdout_rows(_labelled(prepared(spark, data_dir)), KEY)
     return metrics_report(predictions(holdout, FIXED_MODEL, LABEL), [], "prediction", "label")
 
@@ -226,10 +229,12 @@ def tune_report(spark: SparkSession, path: str, folds: int = 5, parallelism: int
 
 
 def tune_report_five_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """27-point grid by five-fold cross-validation, refit of the winner, eight-row holdout report."""
     return _tuned(spark, data_dir, folds=5).report
 
 
 def tune_report_two_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search with two folds, refit of the winner, eight-row holdout report."""
     return _tuned(spark, data_dir, folds=2).report
 
 

@@ -78,6 +78,7 @@ def binary_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum of each numeric raw column, nulls skipped."""
     return column_ranges(calls(spark, data_dir), NUMERIC_COLUMNS)
 
 

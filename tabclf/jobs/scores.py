@@ -30,19 +30,23 @@ def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_counts_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows per run and actual class."""
     return class_counts(_scores(spark, data_dir), [RUN], "true_label")
 
 
 def confusion_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positives and negatives of each run (class 1 positive, stored prediction)."""
     return confusion(_scores(spark, data_dir), [RUN], "prediction", "true_label").drop("rows")
 
 
 def classification_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, accuracy and F1 of each run; null on a zero denominator."""
     rates = with_rates(confusion(_scores(spark, data_dir), [RUN], "prediction", "true_label"))
     return rates.select(RUN, "precision", "recall", "accuracy", "f1")
 
 
 def metrics_report_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-row metric report of each run as (run_id, metric, value)."""
     return metrics_report(_scores(spark, data_dir), [RUN], "prediction", "true_label")
 
 

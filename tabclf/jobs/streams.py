@@ -37,12 +37,14 @@ def stream_ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-appearance codes kept as records arrive; a code once given never changes."""
     root = job_dir(spark, "stream_category_dictionary", data_dir)
     stream = table_stream(spark, data_dir, "campaign_calls", CALLS_SCHEMA)
     return run_dictionary(stream, TEXT_COLUMNS, FILE_ORDER, root + "/dictionary", root + "/checkpoint")
 
 
 def stream_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running minimum and maximum of each numeric raw column as records arrive."""
     root = job_dir(spark, "stream_column_ranges", data_dir)
     stream = table_stream(spark, data_dir, "campaign_calls", CALLS_SCHEMA)
     return run_update_aggregate(running_ranges(stream, NUMERIC_COLUMNS), ["column_name"], root + "/ranges", root + "/checkpoint")
@@ -53,12 +55,14 @@ def _scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run counts of scored rows by actual class, kept as rows arrive."""
     root = job_dir(spark, "stream_class_counts", data_dir)
     counts = _scores_stream(spark, data_dir).groupBy("run_id", "true_label").agg(F.count("*").alias("rows"))
     return run_update_aggregate(counts, ["run_id", "true_label"], root + "/counts", root + "/checkpoint")
 
 
 def stream_confusion_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's confusion counts, kept as scored rows arrive."""
     root = job_dir(spark, "stream_confusion_by_run", data_dir)
     pred, label = F.col("prediction"), F.col("true_label")
     counts = _scores_stream(spark, data_dir).groupBy("run_id").agg(
@@ -71,6 +75,7 @@ def stream_confusion_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows scored by the fixed model as they arrive, appended exactly once."""
     root = job_dir(spark, "stream_score_fixed_model", data_dir)
     stream = table_stream(spark, data_dir, "campaign_features", FEATURES_SCHEMA)
     return run_scoring(stream, FIXED_MODEL, ["row_key"], "y", root + "/scores", root + "/checkpoint")
