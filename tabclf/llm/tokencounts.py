@@ -9,24 +9,33 @@ hold what the tokenizers library returned for the word, so the sums equal its co
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclf.llm.wordcache import MIXED_SPACE, SPACED_WORDS, WordCache, batches, load_tokenizer, special_strings
+from tabclf.llm.wordcache import MIXED_SPACE, SPACED_WORDS, WordCache, batches, ids_of_words, load_tokenizer, special_strings
 
 
 def frequent_words(docs: DataFrame, rows: int = 20_000) -> list[bytes]:
     """About the ``rows`` most frequent space-separated words of all texts, each with its leading space.
 
-    The sketch tracks four times as many words; a missing or surplus word only costs speed.
+    The sketch tracks four times as many words; a missing or surplus word only costs speed. Sketches
+    are merged in 64 groups first, so no task reads those of all input splits.
     """
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).where(F.length("word").between(1, 40))
-    found = words.agg(F.expr(f"approx_top_k(word, {rows}, {4 * rows})").alias("top")).first()["top"]
+    parts = words.groupBy((F.spark_partition_id() % 64).alias("part"))
+    parts = parts.agg(F.expr(f"approx_top_k_accumulate(word, {4 * rows})").alias("sketch"))
+    found = parts.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {4 * rows}), {rows})").alias("top")).first()["top"]
     return [b" " + r["item"].encode() for r in found or []]
 
 
+def _lengths(tokenizer, words: list[bytes]) -> list[int]:
+    return np.diff(ids_of_words(tokenizer, words)[1]).tolist() if words else []
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, frequent: int = 20_000) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens, over_limit)``, one row per input row, in any order.
 
@@ -36,22 +45,20 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, frequen
     are ignored.
     """
     tokenizer = load_tokenizer(tokenizer_path)
-    lengths = lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    words = frequent_words(docs, frequent)
-    table = docs.sparkSession.sparkContext.broadcast(dict(zip(words, lengths([w.decode() for w in words]))))
+    words = [w for w in frequent_words(docs, frequent) if not any(s in w for s in special_strings(tokenizer))]
+    table = docs.sparkSession.sparkContext.broadcast(dict(zip(words, _lengths(tokenizer, words))))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = load_tokenizer(tokenizer_path)
-        encode = lambda texts: [len(e) for e in own.encode_batch_fast(texts, add_special_tokens=False)]
-        cache, special = WordCache(encode, table.value), special_strings(own)
+        cache, special = WordCache(partial(_lengths, own), table.value), special_strings(own)
         for part in parts:
             counts = []
             for texts in batches(t.as_py() for t in part.column("text")):
                 whole = {k for k, t in enumerate(texts) if any(s in t for s in special) or not t.isascii() and MIXED_SPACE.search(t)}
                 cut = [[] if k in whole else SPACED_WORDS.findall(t) for k, t in enumerate(texts)]
                 length = cache.results(cut)
-                counts += [encode([texts[k].decode()])[0] if k in whole else sum(map(length, c)) for k, c in enumerate(cut)]
+                counts += [len(own.encode(texts[k].decode(), add_special_tokens=False)) if k in whole else sum(map(length, c)) for k, c in enumerate(cut)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("n_bytes"), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
             )

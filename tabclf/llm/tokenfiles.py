@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabclf.llm.wordcache import WordCache, batches, load_tokenizer, special_strings
+from tabclf.llm.wordcache import WordCache, batches, ids_of_words, load_tokenizer, special_strings
 
 SEGMENT_TOKENS = 1 << 20
 RANK_STEP = 512
@@ -89,6 +90,12 @@ class DirectCodes:
         return cls(size, levels)
 
 
+def _id_bytes(tokenizer, words: list[bytes]) -> list[bytes]:
+    ids, begins = ids_of_words(tokenizer, words)
+    data, at = ids.tobytes(), (4 * begins).tolist()
+    return [data[i:j] for i, j in zip(at, at[1:])]
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 1) -> None:
     """Encode every text, append ``end_id``, and write the ids to ``path`` in order of the id.
 
@@ -99,8 +106,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = load_tokenizer(tokenizer_path)
-        ids_of = lambda texts: [np.array(e.ids, "<u4").tobytes() for e in own.encode_batch_fast(texts, add_special_tokens=False)]
-        cache, special = WordCache(ids_of), special_strings(own)
+        cache, special = WordCache(partial(_id_bytes, own)), special_strings(own)
         ending = np.array([end_id], "<u4").tobytes()
         names, texts_ids, held, place, before = [], [], 0, 0, 0
 
@@ -127,7 +133,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                 cut = [[] if k in whole else t.split() for k, t in enumerate(texts)]
                 found = cache.results(cut)
                 for k, words in enumerate(cut):
-                    own_ids = ids_of([texts[k].decode()])[0] if k in whole else b"".join(map(found, words))
+                    own_ids = b"".join(map(found, words))
+                    if k in whole:
+                        own_ids = np.array(own.encode(texts[k].decode(), add_special_tokens=False).ids, "<u4").tobytes()
                     names.append(next(ids))
                     texts_ids.append(own_ids + ending)
                     held += len(texts_ids[-1]) // 4

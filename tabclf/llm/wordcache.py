@@ -12,6 +12,8 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+
 SPACES = rb" \t\n\r\x0b\x0c"
 #: A word with the one space before it, or white space up to that space, as byte-level tokenizers cut it.
 SPACED_WORDS = re.compile(rb" ?[^" + SPACES + rb"]+|[" + SPACES + rb"]+(?![^" + SPACES + rb"])|[" + SPACES + rb"]+")
@@ -51,20 +53,36 @@ def batches(texts: Iterable[bytes | None], size: int = 1 << 21) -> Iterator[list
         yield held
 
 
+def ids_of_words(tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in one array, and where each word's ids begin, the end included.
+
+    The words go to the library as one text with a special token between them, which costs half
+    as much as one call result per word. No word may hold a special string.
+    """
+    between, mark = next((t.content, i) for i, t in tokenizer.get_added_tokens_decoder().items())
+    text = between.encode().join(words).decode("utf-8", "replace")
+    ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+    marks = np.flatnonzero(ids == mark)
+    return np.delete(ids, marks), np.concatenate([[0], marks - np.arange(len(marks)), [len(ids) - len(marks)]])
+
+
 class WordCache:
-    """Results of words by ``encode(list of str) -> list of results``."""
+    """Results of words by ``encode(words) -> list of results``."""
 
-    def __init__(self, encode: Callable[[list[str]], list], known: dict | None = None) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], list], known: dict | None = None) -> None:
         self.encode, self.known = encode, known or {}
         self.met: dict = dict(self.known)
 
     def results(self, texts: list[list[bytes]]) -> Callable:
-        """Learn every word of ``texts`` and return the lookup."""
-        new = list(set().union(*texts).difference(self.met))
+        """Learn every word of ``texts`` and return the lookup.
+
+        A full cache keeps the known words and those of the texts at hand.
+        """
+        words = set().union(*texts)
+        new = list(words.difference(self.met))
         if len(self.met) + len(new) > MOST_WORDS + len(self.known):
-            self.met = dict(self.known)
-            new = list(set().union(*texts).difference(self.met))
+            self.met = self.known | {w: self.met[w] for w in words.intersection(self.met)}
         for k in range(0, len(new), 50_000):
             some = new[k : k + 50_000]
-            self.met.update(zip(some, self.encode([w.decode("utf-8", "replace") for w in some])))
+            self.met.update(zip(some, self.encode(some)))
         return self.met.__getitem__
