@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabclf.llm import subwords, tokencounts, tokenfiles, toxicity
+from tabclf.llm import mixing, rules, subwords, tokencounts, tokenfiles, toxicity
 from tabclf.sources.tables import read_table
 from tabclf.storage import shared_dir
 
@@ -27,6 +27,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements, failed rules and verdict of every document under the current rule policy."""
+    return rules.apply_policy(rules.rule_ledger(read_table(spark, data_dir, "documents")))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every document, learned from the labelled ones."""
     return subwords.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -37,3 +42,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{shared_dir(spark)}/tabclf/token-files/{uuid.uuid4().hex}"
     tokenfiles.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), path)
     return tokenfiles.read_token_files(spark, path)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a weighted mix of all sources takes from every document."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
