@@ -9,7 +9,7 @@ hold what the tokenizers library returned for the word, so the sums equal its co
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,13 @@ def _lengths(tokenizer, words: list[bytes]) -> list[int]:
     return np.diff(ids_of_words(tokenizer, words)[1]).tolist() if words else []
 
 
+@cache
+def _worker_cache(path: str) -> tuple:
+    """This worker process's tokenizer and the words it has met."""
+    tokenizer = load_tokenizer(path)
+    return tokenizer, WordCache(partial(_lengths, tokenizer)), special_strings(tokenizer)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, frequent: int = 20_000) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens, over_limit)``, one row per input row, in any order.
 
@@ -50,14 +57,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, frequen
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = load_tokenizer(tokenizer_path)
-        cache, special = WordCache(partial(_lengths, own), table.value), special_strings(own)
+        own, cached, special = _worker_cache(tokenizer_path)
+        cached.learn(table.value)
         for part in parts:
             counts = []
             for texts in batches(t.as_py() for t in part.column("text")):
                 whole = {k for k, t in enumerate(texts) if any(s in t for s in special) or not t.isascii() and MIXED_SPACE.search(t)}
                 cut = [[] if k in whole else SPACED_WORDS.findall(t) for k, t in enumerate(texts)]
-                length = cache.results(cut)
+                length = cached.results(cut)
                 counts += [len(own.encode(texts[k].decode(), add_special_tokens=False)) if k in whole else sum(map(length, c)) for k, c in enumerate(cut)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("n_bytes"), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]

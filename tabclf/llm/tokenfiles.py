@@ -12,16 +12,18 @@ holds whole documents up to about ``SEGMENT_TOKENS`` ids, and their boundaries.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabclf.llm.wordcache import WordCache, batches, ids_of_words, load_tokenizer, special_strings
+from tabclf.llm.wordcache import SPACES, WordCache, batches, ids_of_words, load_tokenizer, special_strings
 
 SEGMENT_TOKENS = 1 << 20
 RANK_STEP = 512
@@ -90,23 +92,67 @@ class DirectCodes:
         return cls(size, levels)
 
 
-def _id_bytes(tokenizer, words: list[bytes]) -> list[bytes]:
-    ids, begins = ids_of_words(tokenizer, words)
-    data, at = ids.tobytes(), (4 * begins).tolist()
-    return [data[i:j] for i, j in zip(at, at[1:])]
+class LowerCaseEncoder:
+    """Ids of whole texts by a lower-casing tokenizer that splits letters from punctuation.
+
+    Texts are lower-cased and final punctuation is cut from its word before words are looked up,
+    which leaves far fewer distinct ones. New words of small Latin letters need neither
+    normalizing nor splitting and go straight to the library's model. The library encodes a text
+    whole if it holds a special string, or a combining mark that could join a letter.
+    """
+
+    COMBINING = re.compile(rb"[\xcc\xcd]")
+    FINAL = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\xa0-\xb6\xb8-\xbf]))([!-/:-@\[-`{-~]+)(?![^" + SPACES + rb"])")
+    #: a to z and the small letters from U+00DF to U+00FF.
+    PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+    #: Byte-level vocabularies write a byte as the character of the same number, but for these.
+    BYTES = {0x9F: 321, 0xA0: 322, 0xAD: 323}
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = load_tokenizer(path)
+        self.model = self.tokenizer.model
+        self.special = special_strings(self.tokenizer)
+        self.cache = WordCache(self._words)
+
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        plain = [self.PLAIN.fullmatch(w) is not None for w in words]
+        others = [w for w, p in zip(words, plain) if not p]
+        ids, begins = ids_of_words(self.tokenizer, others) if others else (np.zeros(0, "<u4"), np.zeros(1, int))
+        data, at = ids.tobytes(), (4 * begins).tolist()
+        rest = iter([data[i:j] for i, j in zip(at, at[1:])])
+        own, table = self.model.tokenize, self.BYTES
+        letters = (w.decode() if w.isascii() else w.decode("latin-1").translate(table) for w, p in zip(words, plain) if p)
+        return [array("I", [t.id for t in own(next(letters))]).tobytes() if p else next(rest) for p in plain]
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        lowered = [t.lower() for t in texts]
+        whole = {k for k, t in enumerate(lowered) if any(s in t for s in self.special) or self.COMBINING.search(t)}
+        cut = [[] if k in whole else self.FINAL.sub(rb" \1", t).split() for k, t in enumerate(lowered)]
+        found = self.cache.results(cut)
+        for k, words in enumerate(cut):
+            if k in whole:
+                yield np.array(self.tokenizer.encode(texts[k].decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                yield b"".join(map(found, words))
+
+
+@cache
+def encoder(path: str) -> LowerCaseEncoder:
+    """This worker process's encoder for a tokenizer file."""
+    return LowerCaseEncoder(path)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 1) -> None:
     """Encode every text, append ``end_id``, and write the ids to ``path`` in order of the id.
 
     Repeated ids stay separate documents, in order of a hash of their texts; null ids come first.
-    Null texts count as empty and give the end id alone. Existing files at ``path`` are an error.
+    Null texts count as empty and give the end id alone. The tokenizer must lower-case and split
+    letters from punctuation (see :class:`LowerCaseEncoder`). Existing files at ``path`` are an error.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = load_tokenizer(tokenizer_path)
-        cache, special = WordCache(partial(_id_bytes, own)), special_strings(own)
         ending = np.array([end_id], "<u4").tobytes()
         names, texts_ids, held, place, before = [], [], 0, 0, 0
 
@@ -129,13 +175,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
             shard, parts_kind = part.column("shard").slice(0, 1), part.column("doc_id").type
             ids = iter(part.column("doc_id").to_pylist())
             for texts in batches(t.as_py() for t in part.column("text")):
-                whole = {k for k, t in enumerate(texts) if any(s in t for s in special)}
-                cut = [[] if k in whole else t.split() for k, t in enumerate(texts)]
-                found = cache.results(cut)
-                for k, words in enumerate(cut):
-                    own_ids = b"".join(map(found, words))
-                    if k in whole:
-                        own_ids = np.array(own.encode(texts[k].decode(), add_special_tokens=False).ids, "<u4").tobytes()
+                for own_ids in encoder(tokenizer_path).encode(texts):
                     names.append(next(ids))
                     texts_ids.append(own_ids + ending)
                     held += len(texts_ids[-1]) // 4

@@ -67,11 +67,21 @@ def ids_of_words(tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]
 
 
 class WordCache:
-    """Results of words by ``encode(words) -> list of results``."""
+    """Results of words by ``encode(words) -> list of results``.
 
-    def __init__(self, encode: Callable[[list[bytes]], list], known: dict | None = None) -> None:
-        self.encode, self.known = encode, known or {}
-        self.met: dict = dict(self.known)
+    A worker process serves many tasks, so keep the cache in the module and not in the task.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list]) -> None:
+        self.encode = encode
+        self.known: dict = {}
+        self.met: dict = {}
+
+    def learn(self, known: dict) -> None:
+        """Results that stay in the cache for good."""
+        if known is not self.known:
+            self.known = known
+            self.met.update(known)
 
     def results(self, texts: list[list[bytes]]) -> Callable:
         """Learn every word of ``texts`` and return the lookup.
