@@ -102,7 +102,8 @@ class LowerCaseEncoder:
     """
 
     COMBINING = re.compile(rb"[\xcc\xcd]")
-    FINAL = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\xa0-\xb6\xb8-\xbf]))([!-/:-@\[-`{-~]+)(?![^" + SPACES + rb"])")
+    #: The look behind stands after the first mark, so that the search can skip from mark to mark.
+    FINAL = re.compile(rb"([!-/:-@\[-`{-~](?:(?<=[a-z].)|(?<=\xc3[\xa0-\xb6\xb8-\xbf].))[!-/:-@\[-`{-~]*)(?![^" + SPACES + rb"])")
     #: a to z and the small letters from U+00DF to U+00FF.
     PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
     #: Byte-level vocabularies write a byte as the character of the same number, but for these.
