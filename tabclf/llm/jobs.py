@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabclf.llm import mixing, rules, subwords, tokencounts, tokenfiles, toxicity
+from tabclf.llm import chat, decontaminate, mixing, pii, rules, signaturetrees, subwords, tokencounts, tokenfiles, toxicity
 from tabclf.sources.tables import read_table
 from tabclf.storage import shared_dir
 
@@ -32,6 +32,30 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.apply_policy(rules.rule_ledger(read_table(spark, data_dir, "documents")))
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with personal data replaced by keyed surrogates.
+
+    The key comes from the caller or from SURROGATE_KEY; a fresh random one is drawn otherwise.
+    """
+    key = key or os.environ.get("SURROGATE_KEY") or uuid.uuid4().hex
+    return pii.replace_entities(read_table(spark, data_dir, "documents"), key)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the passage and its place."""
+    return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 or more over word trigrams."""
+    return signaturetrees.similar_documents(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered once with each of its speakers as the assistant."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every document, learned from the labelled ones."""
     return subwords.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
