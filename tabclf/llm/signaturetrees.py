@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclf.llm.components import connected_components
+from tabclf.llm.selection import without_ids
 from tabclf.llm.wordhash import mixed, word_hashes
 from tabclf.operators.running import running_totals
 
@@ -219,8 +220,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Groups of texts with an equal part. The first half of a digest names a text well enough here:
     # a clash only makes a group larger.
     parts = rows.where("doc_id IS NOT NULL").mapInArrow(sign, "part bigint, a bigint")
-    least = parts.groupBy("part", "a").agg(F.lit(1)).select("part", "a")
-    shared = least.selectExpr("a", "min(a) OVER (PARTITION BY part) AS b")
+    shared = parts.selectExpr("a", "min(a) OVER (PARTITION BY part) AS b").where("a <> b")
     grouped = connected_components(shared).select(F.col("node").alias("a"), F.col("component").alias("group"))
     members = running_totals(texts.join(grouped, "a").select("group", "first", "n"), ["group"], ["n", "first"], ["n"])
     members = members.withColumn("block", F.floor(F.col("n_before") / BLOCK_MEMBERS)).checkpoint()
@@ -250,3 +250,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     filled = described.where("doc_id IS NOT NULL AND n_shingles > 0").join(named, "digest")
     alone = described.where("doc_id IS NULL OR n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     return filled.select("doc_id", "n_shingles", "component_id").unionByName(alone.select("doc_id", "n_shingles", "component_id"))
+
+
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one document of each group of similar ones: that with the least id.
+
+    Of rows that share an id one stays. Rows without an id, and without a text, stay.
+    """
+    found = similar_documents(docs, words, percent).checkpoint()
+    kept = without_ids(docs, found.where("component_id <> doc_id"))
+    repeated = found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without_ids(kept, repeated).unionByName(again.select(*kept.columns))
