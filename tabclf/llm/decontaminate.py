@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabclf.llm.selection import without_ids
+
 SPAN = 8
 #: Selected places within a span, one tuple per mask.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7))
@@ -96,3 +98,8 @@ def _confirmed(hits: DataFrame) -> DataFrame:
             (F.col("until") - 1 + F.col("shift")).alias("last_word"),
         )
     )
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of the benchmark. Rows without an id go together."""
+    return without_ids(docs, find_leaks(docs, benchmark))

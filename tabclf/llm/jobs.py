@@ -63,8 +63,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of every document in order of its id, and describe them as read back."""
+    return written_tokens(spark, read_table(spark, data_dir, "documents"))
+
+
+def written_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the token ids of ``docs`` to a new folder of the shared file system and read them back."""
     path = f"{shared_dir(spark)}/tabclf/token-files/{uuid.uuid4().hex}"
-    tokenfiles.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), path)
+    tokenfiles.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), path)
     return tokenfiles.read_token_files(spark, path)
 
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabclf.llm.selection import unused_name
 from tabclf.operators.running import running_totals
 
 #: Words that dynamic programming may still place: a bit set of this size per step.
@@ -139,3 +140,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, most: int = 3
         .select("doc_id", "source", "size", "source_size", "target", (F.col("passes") + again).alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
+
+
+def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, most: int = 3, seed: int = 17) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them. Rows that share an id go by the largest count."""
+    name = unused_name(docs)
+    copies = mix_sources(docs, weights, most, seed).groupBy(F.col("doc_id").alias(name)).agg(F.max("copies").alias(name + "n"))
+    taken = docs.join(copies.where(F.col(name + "n") > 0), F.col("doc_id").eqNullSafe(F.col(name)))
+    return taken.withColumn(name, F.explode(F.sequence(F.lit(1), F.col(name + "n")))).select(*docs.columns)

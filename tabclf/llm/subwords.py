@@ -136,8 +136,7 @@ def score_quality(
     labelled rows whose ``crc32(doc_id) mod 4`` is not 2; the others are marked ``held_out``.
     Null and empty texts get the score of a text without features; other columns are ignored.
     """
-    seen = labels.where(remainder(F.col("doc_id"), 4) != 2)
-    model = fit_subwords(*labelled_sample(docs, seen, label, per_class))
+    model = _fitted(docs, labels, label, per_class)
     return with_scores(docs, model).select(
         "doc_id",
         F.coalesce(remainder(F.col("doc_id"), 4) == 2, F.lit(False)).alias("held_out"),
@@ -146,6 +145,28 @@ def score_quality(
     )
 
 
+def _fitted(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> SubwordModel:
+    seen = labels.where(remainder(F.col("doc_id"), 4) != 2)
+    return fit_subwords(*labelled_sample(docs, seen, label, per_class))
+
+
+def keep_quality(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", threshold: float = 0.7, per_class: int = 1500
+) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, fitted as in :func:`score_quality`.
+
+    Rows are filtered where they are read: no text is shuffled and every column stays as it is.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_fitted(docs, labels, label, per_class))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (t.as_py() for t in batch.column("text").cast(pa.binary()))
+            yield batch.filter(pa.array(shared.value.scores(texts) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def with_scores(docs: DataFrame, model) -> DataFrame:
     """``(doc_id, score)`` of every row by a model with a ``scores(texts)`` method.
 
