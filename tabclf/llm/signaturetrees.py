@@ -9,7 +9,7 @@ To spread the join over a cluster without comparing everything with everything,
 be linked are brought together first. If two sets are similar enough, they differ in at most ``d``
 members; so if members are dealt by hash into more than ``d`` parts, at least one part is the same
 in both. Documents with an equal part are joined into groups, and every link lies inside a group.
-Groups are cut by set size into blocks of bounded memory, and trees are joined for each pair of
+Large groups are cut by set size into blocks of bounded memory, and trees are joined for each pair of
 blocks whose sizes allow a link.
 """
 
@@ -173,6 +173,22 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _units(placed: DataFrame, shared: DataFrame) -> DataFrame:
+    """``(group, first, n)``: the groups of texts to compare within.
+
+    A group that fits one block is compared as a whole, so each text is read once. Common passages
+    can chain texts into groups of any size whose members mostly have nothing else in common. Such
+    a group is taken apart into the texts that agree in one part, each distinct set of them once.
+    """
+    sizes = placed.groupBy("group").agg(F.sum("n").alias("total"))
+    large = placed.join(sizes.where(F.col("total") > BLOCK_MEMBERS), "group").select("a", "first", "n")
+    small = placed.join(sizes.where(F.col("total") <= BLOCK_MEMBERS), "group").select("group", "first", "n")
+    agreeing = shared.join(large, "a").select("part", "first", "n")
+    same = agreeing.groupBy("part").agg(F.bit_xor(F.xxhash64("first")).alias("x"), F.bit_xor(F.xxhash64("first", F.lit(1))).alias("y"))
+    once = same.groupBy("x", "y").agg(F.min("part").alias("part")).select("part")
+    return small.unionByName(agreeing.join(once, "part").select(F.col("part").alias("group"), "first", "n"))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``, one row per input row.
 
@@ -220,9 +236,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Groups of texts with an equal part. The first half of a digest names a text well enough here:
     # a clash only makes a group larger.
     parts = rows.where("doc_id IS NOT NULL").mapInArrow(sign, "part bigint, a bigint")
-    shared = parts.selectExpr("a", "min(a) OVER (PARTITION BY part) AS b").where("a <> b")
+    shared = parts.selectExpr("part", "a", "min(a) OVER (PARTITION BY part) AS b", "max(a) OVER (PARTITION BY part) AS c")
+    shared = shared.where("b < c").select("part", "a", "b").checkpoint()
     grouped = connected_components(shared).select(F.col("node").alias("a"), F.col("component").alias("group"))
-    members = running_totals(texts.join(grouped, "a").select("group", "first", "n"), ["group"], ["n", "first"], ["n"])
+    placed = texts.join(grouped, "a").select("group", "a", "first", "n").checkpoint()
+    members = running_totals(_units(placed, shared), ["group"], ["n", "first"], ["n"])
     members = members.withColumn("block", F.floor(F.col("n_before") / BLOCK_MEMBERS)).checkpoint()
     blocks = members.groupBy("group", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     other = blocks.select(F.col("group").alias("of"), F.col("block").alias("with"), F.col("low").alias("from"))
