@@ -125,30 +125,21 @@ class _Level:
         return sizes & ((100 + percent) * overlap >= percent * (self.low[a] + self.low[b]))
 
 
-def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets, enough of them to connect all that are connected."""
-    if len(sets) < 2:
-        return []
-    order = sorted(range(len(sets)), key=lambda k: (len(sets[k]) * 8 // 100 if len(sets) > LEAF else 0, int(sets[k][0])))
-    sizes = np.array([len(sets[k]) for k in order])
-    width = 1 << min(16, max(8, int(4 * sizes.max()).bit_length()))
-    bits = np.zeros((len(order), width // 64), dtype=np.uint64)
-    for row, k in enumerate(order):
-        place = np.zeros(width, dtype=bool)
-        place[(sets[k] % np.uint64(width)).astype(np.int64)] = True
-        bits[row] = np.packbits(place).view(np.uint64)
+def bitmap(members: np.ndarray, width: int) -> np.ndarray:
+    """A set as ``width`` bits, a power of two of 64 or more."""
+    place = np.zeros(width, dtype=bool)
+    place[(members % np.uint64(width)).astype(np.int64)] = True
+    return np.packbits(place).view(np.uint64)
+
+
+def possible_links(sizes: np.ndarray, bits: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Walk the signature tree over sets, in the given order, against itself; yields pairs of sets
+    that sizes and bitmaps do not rule out."""
     levels = [_Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64))]
     fanouts = [LEAF]
     while len(levels[-1].low) > 1:
         levels.append(levels[-1].above(fanouts[-1]))
         fanouts.append(FANOUT)
-    parent = list(range(len(order)))
-
-    def root(k: int) -> int:
-        while parent[k] != k:
-            parent[k] = k = parent[parent[k]]
-        return k
-
     a = b = np.zeros(1, dtype=np.int64)
     for depth in range(len(levels) - 1, 0, -1):
         fanout, count = fanouts[depth - 1], len(levels[depth - 1].low)
@@ -161,32 +152,106 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         a, b = a[real], b[real]
         possible = levels[depth - 1].possible(a, b, percent)
         a, b = a[possible], b[possible]
-    links = []
-    for i, j in zip(a.tolist(), b.tolist()):
-        if root(i) == root(j):
-            continue
+    yield from zip(a.tolist(), b.tolist())
+
+
+def _connecting(count: int, pairs: Iterator[tuple[int, int]], linked) -> list[tuple[int, int]]:
+    """The linked pairs that connect what was not connected before; others are not looked at."""
+    parent, links = list(range(count)), []
+
+    def root(k: int) -> int:
+        while parent[k] != k:
+            parent[k] = k = parent[parent[k]]
+        return k
+
+    for i, j in pairs:
+        if (x := root(i)) != (y := root(j)) and linked(i, j):
+            parent[x] = y
+            links.append((i, j))
+    return links
+
+
+def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets, enough of them to connect all that are connected."""
+    if len(sets) < 2:
+        return []
+    order = sorted(range(len(sets)), key=lambda k: (len(sets[k]).bit_length(), int(sets[k][0])))
+    sizes = np.array([len(sets[k]) for k in order])
+    width = 1 << min(16, max(8, int(4 * sizes.max()).bit_length()))
+    bits = np.stack([bitmap(sets[k], width) for k in order])
+
+    def linked(i: int, j: int) -> bool:
         x, y = sets[order[i]], sets[order[j]]
         common = len(np.intersect1d(x, y, assume_unique=True))
-        if 100 * common >= percent * (len(x) + len(y) - common):
-            parent[root(i)] = root(j)
-            links.append((order[i], order[j]))
-    return links
+        return 100 * common >= percent * (len(x) + len(y) - common)
+
+    return [(order[i], order[j]) for i, j in _connecting(len(sets), possible_links(sizes, bits, percent), linked)]
+
+
+def join_bitmaps(sizes: np.ndarray, bits: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Pairs of sets that may be linked as far as their sizes and bitmaps tell, enough to connect all.
+
+    Wider bitmaps are folded to the narrowest one's width.
+    """
+    if len(bits) < 2:
+        return []
+    width = min(map(len, bits)) // 8
+    folded = np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bits])
+    return _connecting(len(bits), possible_links(sizes, folded, percent), lambda i, j: True)
+
+
+def _in_block_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """``(group, i, j, first)``: the members ``(group, first, n)`` of every two blocks to compare.
+
+    Blocks hold about :data:`BLOCK_MEMBERS` set members each, in order of set size, and a pair of
+    blocks is left out when their sizes rule out a link.
+    """
+    placed = running_totals(members, ["group"], ["n", "first"], ["n"])
+    placed = placed.withColumn("block", F.floor(F.col("n_before") / BLOCK_MEMBERS)).checkpoint()
+    blocks = placed.groupBy("group", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    other = blocks.select(F.col("group").alias("of"), F.col("block").alias("with"), F.col("low").alias("from"))
+    same = F.col("block") == F.col("with")
+    pairs = blocks.join(other, (F.col("group") == F.col("of")) & (F.col("block") <= F.col("with"))).where(
+        same | (F.lit(percent) * F.col("from") <= 100 * F.col("high"))
+    )
+    tasks = pairs.select(
+        "group", F.col("block").alias("i"), F.col("with").alias("j"),
+        F.explode(F.when(same, F.array("block")).otherwise(F.array("block", "with"))).alias("block"),
+    )
+    return placed.join(tasks, ["group", "block"]).select("group", "i", "j", "first")
 
 
-def _units(placed: DataFrame, shared: DataFrame) -> DataFrame:
-    """``(group, first, n)``: the groups of texts to compare within.
+def _tight_groups(placed: DataFrame, shared: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """``(group, first, n)``: the groups of texts to compare word by word.
 
-    A group that fits one block is compared as a whole, so each text is read once. Common passages
-    can chain texts into groups of any size whose members mostly have nothing else in common. Such
-    a group is taken apart into the texts that agree in one part, each distinct set of them once.
+    Common passages can chain texts into groups of any size whose members mostly have nothing else
+    in common. A group that does not fit one block is therefore taken apart into the texts that
+    agree in one part, each distinct set of them once. Signature trees over the bitmaps alone, which
+    are a small fraction of the texts, show who may still be linked, and these form new groups.
     """
     sizes = placed.groupBy("group").agg(F.sum("n").alias("total"))
-    large = placed.join(sizes.where(F.col("total") > BLOCK_MEMBERS), "group").select("a", "first", "n")
     small = placed.join(sizes.where(F.col("total") <= BLOCK_MEMBERS), "group").select("group", "first", "n")
+    large = placed.join(sizes.where(F.col("total") > BLOCK_MEMBERS), "group").select("a", "first", "n").checkpoint()
+    if large.isEmpty():
+        return small
     agreeing = shared.join(large, "a").select("part", "first", "n")
     same = agreeing.groupBy("part").agg(F.bit_xor(F.xxhash64("first")).alias("x"), F.bit_xor(F.xxhash64("first", F.lit(1))).alias("y"))
     once = same.groupBy("x", "y").agg(F.min("part").alias("part")).select("part")
-    return small.unionByName(agreeing.join(once, "part").select(F.col("part").alias("group"), "first", "n"))
+    units = agreeing.join(once, "part").select(F.col("part").alias("group"), "first", "n")
+    kind = placed.schema["first"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        found = join_bitmaps(group.column("n").to_numpy(), group.column("bits").to_pylist(), percent)
+        return _taken(group.column("first"), found)
+
+    held = _in_block_pairs(units, percent).join(bits, "first")
+    candidates = connected_components(held.groupBy("group", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}"))
+    found = candidates.join(large, F.col("node") == F.col("first")).select(F.xxhash64("component").alias("group"), "first", "n")
+    return small.unionByName(found)
+
+
+def _taken(ids: pa.ChunkedArray, pairs: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({name: ids.take(pa.array([pair[k] for pair in pairs], pa.int64())) for k, name in enumerate("ab")})
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -203,11 +268,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            sets = [(len(s), _digest(s)) for s in shingle_sets((t.as_py() for t in part.column("text")), words)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([d for _, d in sets], pa.binary())],
-                ["doc_id", "n_shingles", "digest"],
-            )
+            sets = [
+                (len(s), _digest(s), bitmap(s, 1 << max(6, (2 * len(s)).bit_length())).tobytes())
+                for s in shingle_sets((t.as_py() for t in part.column("text")), words)
+            ]
+            columns = [pa.array([s[k] for s in sets], kind) for k, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_shingles", "digest", "bits"])
 
     def sign(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()  # copies within a task need no second set of rows
@@ -227,9 +293,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(names))], ["part", "a"])
 
-    described = rows.mapInArrow(describe, f"doc_id {kind}, n_shingles bigint, digest binary").checkpoint()
+    described = rows.mapInArrow(describe, f"doc_id {kind}, n_shingles bigint, digest binary, bits binary").checkpoint()
     texts = described.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.min("n_shingles").alias("n")
+        F.min("doc_id").alias("first"), F.min("n_shingles").alias("n"), F.min("bits").alias("bits")
     )
     texts = texts.withColumn("a", F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("bigint")).checkpoint()
 
@@ -240,27 +306,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shared = shared.where("b < c").select("part", "a", "b").checkpoint()
     grouped = connected_components(shared).select(F.col("node").alias("a"), F.col("component").alias("group"))
     placed = texts.join(grouped, "a").select("group", "a", "first", "n").checkpoint()
-    members = running_totals(_units(placed, shared), ["group"], ["n", "first"], ["n"])
-    members = members.withColumn("block", F.floor(F.col("n_before") / BLOCK_MEMBERS)).checkpoint()
-    blocks = members.groupBy("group", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    other = blocks.select(F.col("group").alias("of"), F.col("block").alias("with"), F.col("low").alias("from"))
-    # Larger sets are in later blocks.
-    pairs = blocks.join(other, (F.col("group") == F.col("of")) & (F.col("block") <= F.col("with"))).where(
-        (F.col("block") == F.col("with")) | (F.lit(percent) * F.col("from") <= 100 * F.col("high"))
-    )
-    alone = F.col("block") == F.col("with")
-    tasks = pairs.select(
-        "group", F.col("block").alias("i"), F.col("with").alias("j"),
-        F.explode(F.when(alone, F.array("block")).otherwise(F.array("block", "with"))).alias("block"),
-    )
-    placed = members.join(tasks, ["group", "block"]).select("group", "i", "j", F.col("first").alias("doc_id"))
+    bits = texts.select("first", "n", "bits")
+    members = _tight_groups(placed, shared, bits, percent)
+    compared = _in_block_pairs(members, percent).withColumnRenamed("first", "doc_id")
 
     def link(group: pa.Table) -> pa.Table:
-        ids = group.column("doc_id")
         found = join_sets(list(shingle_sets((t.as_py() for t in group.column("text")), words)), percent)
-        return pa.table({name: ids.take(pa.array([pair[k] for pair in found], pa.int64())) for k, name in enumerate("ab")})
+        return _taken(group.column("doc_id"), found)
 
-    links = placed.join(rows, "doc_id").groupBy("group", "i", "j").applyInArrow(link, f"a {kind}, b {kind}")
+    links = compared.join(rows, "doc_id").groupBy("group", "i", "j").applyInArrow(link, f"a {kind}, b {kind}")
     components = connected_components(links)
     named = texts.join(components, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first").alias("component_id")
