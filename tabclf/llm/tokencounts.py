@@ -28,8 +28,11 @@ def frequent_words(docs: DataFrame, rows: int = 20_000) -> list[bytes]:
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).where(F.length("word").between(1, 40))
     parts = words.groupBy((F.spark_partition_id() % 64).alias("part"))
     parts = parts.agg(F.expr(f"approx_top_k_accumulate(word, {4 * rows})").alias("sketch"))
-    found = parts.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {4 * rows}), {rows})").alias("top")).first()["top"]
-    return [b" " + r["item"].encode() for r in found or []]
+    # Sketches of no input cannot be combined; a grouped aggregate then has no row instead.
+    found = parts.groupBy(F.lit(1)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {4 * rows}), {rows})").alias("top")
+    ).first()
+    return [b" " + r["item"].encode() for r in found["top"]] if found else []
 
 
 def _lengths(tokenizer, words: list[bytes]) -> list[int]:
