@@ -32,6 +32,8 @@ from tabclf.operators.running import running_totals
 #: Set members in one block: about 4 MB of hashes.
 BLOCK_MEMBERS = 400_000
 LEAF, FANOUT = 16, 8
+#: Node pairs opened at once, which bounds the memory of a walk.
+NODE_PAIRS = 1024
 
 
 def shingle_sets(texts: Iterator[bytes | None], words: int) -> Iterator[np.ndarray]:
@@ -140,19 +142,23 @@ def possible_links(sizes: np.ndarray, bits: np.ndarray, percent: int) -> Iterato
     while len(levels[-1].low) > 1:
         levels.append(levels[-1].above(fanouts[-1]))
         fanouts.append(FANOUT)
-    a = b = np.zeros(1, dtype=np.int64)
-    for depth in range(len(levels) - 1, 0, -1):
+
+    def below(a: np.ndarray, b: np.ndarray, depth: int) -> Iterator[tuple[int, int]]:
+        if depth == 0:
+            yield from zip(a.tolist(), b.tolist())
+            return
         fanout, count = fanouts[depth - 1], len(levels[depth - 1].low)
         inside = np.arange(fanout)
-        a, b = (
-            np.repeat(a * fanout, fanout * fanout) + np.tile(np.repeat(inside, fanout), len(a)),
-            np.repeat(b * fanout, fanout * fanout) + np.tile(np.tile(inside, fanout), len(b)),
-        )
-        real = (a <= b) & (b < count) if depth > 1 else (a < b) & (b < count)
-        a, b = a[real], b[real]
-        possible = levels[depth - 1].possible(a, b, percent)
-        a, b = a[possible], b[possible]
-    yield from zip(a.tolist(), b.tolist())
+        for k in range(0, len(a), NODE_PAIRS):
+            x = (a[k : k + NODE_PAIRS, None, None] * fanout + inside[:, None] + 0 * inside).ravel()
+            y = (b[k : k + NODE_PAIRS, None, None] * fanout + inside + 0 * inside[:, None]).ravel()
+            real = (x <= y if depth > 1 else x < y) & (y < count)
+            x, y = x[real], y[real]
+            possible = levels[depth - 1].possible(x, y, percent)
+            yield from below(x[possible], y[possible], depth - 1)
+
+    top = np.zeros(1, dtype=np.int64)
+    yield from below(top, top, len(levels) - 1)
 
 
 def _connecting(count: int, pairs: Iterator[tuple[int, int]], linked) -> list[tuple[int, int]]:
