@@ -20,13 +20,13 @@ FILE_ORDER = ("source_file", "line_no")
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """Files named ``<name>.parquet`` or ``<name>*.parquet`` under ``data_dir`` as a stream.
+    """Files and folders of part files named ``<name>*.parquet`` under ``data_dir`` as a stream.
 
     A micro batch takes at most ``files_per_batch`` new files, so a large backlog is worked
     through in several batches rather than one.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(data_dir)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def stream_ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:

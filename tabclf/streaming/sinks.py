@@ -19,10 +19,16 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """Every written batch (column ``batch``), optionally only those before ``before``."""
+    """Every written batch (column ``batch``), optionally only those before ``before``.
+
+    Only a folder that is missing or holds no finished file counts as empty; any other failure to
+    read it is raised.
+    """
     try:
         df = spark.read.option("basePath", root).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema + ", batch bigint")
     if before is not None:
         df = df.where(F.col("batch") < before)

@@ -44,3 +44,12 @@ def test_writing_twice_replaces_the_folder(spark, scratch):
     back = read_inferred_csv(spark, target)
     assert dict(back.dtypes) == {"row_key": "int", "x": "double"}
     assert sorted(tuple(r) for r in back.collect()) == [(1, 0.5), (1, 0.5), (2, 1e-7)]
+
+
+def test_text_survives_writing_and_reading(spark, scratch):
+    texts = ['say "hi" now', "end;\\", 'x;"q";y', "two\nlines", " no", "no "]
+    folder = scratch + "/a b"
+    write_csv_folder(spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1), folder, sep=";")
+    got = read_ordered_csv(spark, folder, "t string", sep=";").orderBy("line_no").collect()
+    assert [r["t"] for r in got] == texts and [r["line_no"] for r in got] == list(range(2, 8))
+    assert all(r["source_file"].startswith("part-") for r in got)

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tabclf.jobs import streams
 from tabclf.jobs.streams import table_stream
 from tabclf.operators.encoding import category_dictionary
 from tabclf.plans.logistic import LogisticFit
@@ -97,3 +98,9 @@ def test_streaming_scores_are_written_once(spark, scratch):
     _drop(spark, inbox, "rows_2", [(2, -1.0, 0.0)], schema)
     assert run().count() == 3
     assert run().count() == 3
+
+
+def test_stream_reads_a_folder_of_part_files(spark, sf0001, scratch):
+    scores = spark.read.parquet(f"{sf0001}/model_scores.parquet")
+    scores.repartition(3).write.parquet(scratch + "/model_scores.parquet")
+    assert streams.stream_class_counts(spark, scratch).agg({"rows": "sum"}).first()[0] == scores.count()
