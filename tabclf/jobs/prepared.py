@@ -165,15 +165,15 @@ def grid_evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- cross-validation ------------------------------------------------------------------
 
 
-def _cv_per_fold(spark: SparkSession, data_dir: str, candidates: list[Candidate], folds: int = 5) -> DataFrame:
+def _cv_per_fold(spark: SparkSession, data_dir: str, candidates: list[Candidate], folds: int = 5, one_class_folds: bool = False) -> DataFrame:
     with cached(prepared(spark, data_dir)) as rows:
         train, _ = keyed_frames(rows, KEY, LABEL, folds)
-        return settle(fold_auc(train, candidates, LABEL, "fold", folds))
+        return settle(fold_auc(train, candidates, LABEL, "fold", folds, one_class_folds=one_class_folds))
 
 
 def fold_candidate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC of each of the 27 candidates on each of five validation folds."""
-    return _cv_per_fold(spark, data_dir, _grid(spark, data_dir, 0, 26))
+    """AUC of each of the 27 candidates on each of five validation folds; null if a fold lacks a class."""
+    return _cv_per_fold(spark, data_dir, _grid(spark, data_dir, 0, 26), one_class_folds=True)
 
 
 def cross_validate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,9 +239,12 @@ def score_candidates(
     return expanded.select(*keep, F.col("candidate_id").cast("int").alias("candidate_id"), sigmoid(z).alias("p"), "label")
 
 
-def check_fold_classes(df: DataFrame, label_col: str, fold_col: str, num_folds: int) -> dict[int, int]:
+def check_fold_classes(
+    df: DataFrame, label_col: str, fold_col: str, num_folds: int, one_class_folds: bool = False
+) -> dict[int, int]:
     """Fail clearly when a validation fold or its training complement lacks a class.
 
+    With ``one_class_folds`` a validation fold may hold a single class; its AUC is then null.
     Returns the row count of each fold (a tiny aggregate: folds x classes rows).
     """
     counts = df.groupBy(fold_col, label_col).count().collect()
@@ -250,7 +253,7 @@ def check_fold_classes(df: DataFrame, label_col: str, fold_col: str, num_folds:
         per_fold[int(r[fold_col])][int(r[label_col])] = int(r["count"])
     for fold in range(num_folds):
         classes = {k for k, v in per_fold.get(fold, {}).items() if v > 0}
-        if classes != {0, 1}:
+        if classes != {0, 1} and not (one_class_folds and classes):
             raise ValueError(f"fold {fold} holds classes {sorted(classes)}; every fold needs both classes 0 and 1")
         rest = {k for f, d in per_fold.items() if f != fold for k, v in d.items() if v > 0}
         if rest != {0, 1}:
@@ -268,15 +271,18 @@ def fold_auc(
     names: Callable[[tuple[str, ...]], tuple[str, ...]] | None = None,
     margin_fn: MarginFn | None = None,
     input_cols: Sequence[str] | None = None,
+    one_class_folds: bool = False,
 ) -> DataFrame:
     """``(candidate_id, fold, auc, validation_rows)``: each candidate fitted on the other folds
     and scored by exact ROC AUC of P(class 1) on its fold.
 
+    A fold of one class fails the search, or has a null AUC with ``one_class_folds``.
+
     Each distinct feature list is assembled and cached once and shared by all folds and
     candidates that use it; then every (fold, candidate) model scores its validation rows in
     one pass, and all AUCs come from one grouped job.
     """
-    sizes = check_fold_classes(train, label_col, fold_col, num_folds)
+    sizes = check_fold_classes(train, label_col, fold_col, num_folds, one_class_folds)
     fits = fit_fold_candidates(train, candidates, label_col, fold_col, list(range(num_folds)), parallelism, names=names)
     scored = score_candidates(train, fits, label_col, key_col=fold_col, margin_fn=margin_fn, input_cols=input_cols)
     aucs = roc_auc(scored, ["candidate_id", fold_col], "p", "label")
