@@ -82,8 +82,8 @@ def test_ties_go_to_the_lowest_candidate(spark):
 def test_fold_of_one_class_has_a_null_auc(train):
     rows = train.where("fold = 0 OR y = 0")
     grid = [Candidate(0, SHORT, LogisticSettings(0.01, 0.0, 5))]
-    with pytest.raises(ValueError, match="fold 1"):
-        fold_auc(rows, grid, "y", "fold", 2)
     both = train.where("fold = 1").withColumn("fold", search.F.lit(2)).unionByName(rows)
+    with pytest.raises(ValueError, match="fold 1 holds classes"):
+        fold_auc(both.select(*train.columns), grid, "y", "fold", 3)
     found = _scores(fold_auc(both.select(*train.columns), grid, "y", "fold", 3, one_class_folds=True))
     assert found[0, 1] is None and found[0, 0] > 0.5 and found[0, 2] > 0.5
