@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tabclf.llm.components import connected_components
 from tabclf.llm.selection import without_ids
+from tabclf.llm.shuffles import releasing_shuffles
 from tabclf.llm.wordhash import mixed, word_hashes
 from tabclf.operators.running import running_totals
 
@@ -260,6 +261,7 @@ def _taken(ids: pa.ChunkedArray, pairs: list[tuple[int, int]]) -> pa.Table:
     return pa.table({name: ids.take(pa.array([pair[k] for pair in pairs], pa.int64())) for k, name in enumerate("ab")})
 
 
+@releasing_shuffles
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``, one row per input row.
 
@@ -330,6 +332,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     return filled.select("doc_id", "n_shingles", "component_id").unionByName(alone.select("doc_id", "n_shingles", "component_id"))
 
 
+@releasing_shuffles
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each group of similar ones: that with the least id.
 
