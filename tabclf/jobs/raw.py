@@ -23,9 +23,9 @@ from tabclf.plans.recipes import (
     flags_and_measures_ok,
     full_layout,
     one_hot_long,
-    one_hot_wide,
     with_indicator_vectors,
     with_level_index,
+    write_one_hot_file,
 )
 from tabclf.plans.search import Candidate, grid_from_table
 from tabclf.plans.workflow import tune_and_report
@@ -41,7 +41,7 @@ from tabclf.sources.schemas import (
     TEXT_COLUMNS,
 )
 from tabclf.sources.tables import read_table
-from tabclf.storage import case_sensitive, job_dir
+from tabclf.storage import job_dir
 
 FILE_ORDER = ("source_file", "line_no")
 ROW_ID = ["source_file", "line_no"]
@@ -89,7 +89,7 @@ def minmax_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_level_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct levels of each text column (exact for small counts)."""
+    """Approximate distinct levels of each text column, in one pass."""
     return level_cardinality(calls(spark, data_dir), TEXT_COLUMNS)
 
 
@@ -125,16 +125,20 @@ def one_hot_recipe_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_recipe_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide one-hot file written as a headed comma folder, read back."""
+    """Write the wide one-hot file, a headed comma folder, and profile what was written.
+
+    ``(position, name, filled, total)``: per column of the file its exact name, the number of rows
+    with a value, and the sum of the values; an indicator's sum is the number of rows of its level.
+    """
     df, prep = _one_hot(spark, data_dir)
     target = job_dir(spark, "one_hot_recipe_file", data_dir) + "/csv"
-    # Level names may differ only in case ('cellular', 'Cellular'); the file keeps them
-    # exactly, so the wide table is built and written with case-sensitive names. Reading the
-    # folder back with its header under the session's own setting, Spark makes names that
-    # differ only in case unique by appending their position.
-    with case_sensitive(spark):
-        write_csv_folder(one_hot_wide(df, prep), target)
-    return spark.read.option("header", True).option("inferSchema", True).csv(target)
+    write_one_hot_file(df, prep, target)
+    # Rows hold numbers only; header lines hold names.
+    rows = spark.read.text(target).where(F.col("value").rlike("^[-0-9.E,]*$")).select(F.split("value", ",").alias("cells"))
+    cells = rows.where(F.size("cells") == prep.width + 1).select(F.posexplode("cells").alias("position", "cell"))
+    value = F.expr("try_cast(cell AS double)")
+    profile = cells.groupBy("position").agg(F.count(value).alias("filled"), F.sum(value).alias("total"))
+    return full_layout(prep).select("position", "name").join(profile, "position", "left")
 
 
 # --- ordinal recipe --------------------------------------------------------------------

@@ -15,19 +15,16 @@ from pyspark.sql import functions as F
 BROADCAST_GROUPS = 2_000
 
 
-def level_cardinality(df: DataFrame, columns: Sequence[str], exact_below: int = 1_000, rsd: float = 0.02) -> DataFrame:
+def level_cardinality(df: DataFrame, columns: Sequence[str], lg_size: int = 14) -> DataFrame:
     """Approximate distinct non-null values per column: ``(column_name, levels)``.
 
-    A HyperLogLog++ sketch (relative standard error ``rsd``; 2% keeps the estimate within 10%
-    with a margin of five standard errors) estimates every column in one pass. Columns
-    estimated below ``exact_below`` are then counted exactly; their distinct values are few,
-    so that second pass moves little data. High-cardinality columns keep the sketch estimate.
+    One pass with a HyperLogLog sketch of 2^``lg_size`` registers per column: about 1% off for many
+    levels, and exact but for rare hash clashes up to some hundreds.
     """
-    estimates = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(c) for c in columns]).first()
-    small = [c for c in columns if estimates[c] < exact_below]
-    exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(c) for c in small]).first() if small else None
-    rows = [(c, int(exact[c]) if c in small else int(estimates[c])) for c in columns]
-    return df.sparkSession.createDataFrame(rows, "column_name string, levels bigint")
+    # The sketch ignores empty strings, which are levels like any other; the prefix keeps them.
+    levels = [F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), lg_size)) for c in columns]
+    one = df.agg(F.array(*[F.struct(F.lit(c).alias("column_name"), n.alias("levels")) for c, n in zip(columns, levels)]).alias("found"))
+    return one.select(F.inline("found"))
 
 
 def score_quantiles(
@@ -72,24 +69,20 @@ def binned_roc_auc(
 ) -> DataFrame:
     """ROC AUC per group from at most ``max_bins`` score bins of about equal row counts.
 
-    Bin edges are approximate quantiles of the group's scores; a bin is a range of score
-    values, so equal scores are never split, and every bin counts as one tied score. A group
-    with few distinct scores (sketch estimate below ``max_bins``) is binned by exact score, so
-    its AUC is exact. The ranking step then sorts at most about ``max_bins`` bins per group.
-    Error: each bin holds about 1/max_bins of the rows, and a tied bin costs at most half its
-    pairs, so the AUC is off by about 1/(2 * max_bins) at most.
+    Bins lie between approximate quantiles of the group's scores, equal scores are never split, and
+    every bin counts as one tied score. A score that fills a bin of its own, and so repeats among the
+    quantiles, is kept apart from the scores just below it. Groups of at most ``max_bins`` distinct
+    scores have one bin for each, so their AUC is exact. Elsewhere a bin holds at most about
+    2/max_bins of the rows, and a tied bin costs at most half its pairs.
     """
     group_cols = list(group_cols)
     fractions = [i / max_bins for i in range(1, max_bins)]
+    # A theta sketch counts exactly up to its nominal size, here at least twice the number of bins.
+    distinct = F.theta_sketch_estimate(F.theta_sketch_agg(F.col(score_col), max(4, max_bins.bit_length() + 1)))
     edges = scored.groupBy(*group_cols).agg(
-        F.approx_count_distinct(F.col(score_col), 0.01).alias("_distinct"),
-        F.percentile_approx(F.col(score_col), fractions, accuracy).alias("_edges"),
+        distinct.alias("_distinct"), F.percentile_approx(F.col(score_col), fractions, accuracy).alias("_edges")
     )
-    # The sketch's relative error is about 1%, so groups estimated at up to 10% above the bin
-    # budget are ranked by exact score: every group with at most max_bins distinct scores is.
-    exact_limit = int(max_bins * 1.1)
-    binned_only = F.col("_distinct") > F.lit(exact_limit)
-    edges = edges.select(*group_cols, F.when(binned_only, F.array_sort(F.array_distinct("_edges"))).alias("_edges"))
+    edges = edges.select(*group_cols, F.when(F.col("_distinct") > max_bins, F.col("_edges")).alias("_edges"))
     n_groups = edges.count()
     if n_groups <= BROADCAST_GROUPS:
         edges = F.broadcast(edges)
@@ -97,7 +90,9 @@ def binned_roc_auc(
         edges, group_cols, "inner"
     )
     binned = _lower_bound("_edges", "_score", max_bins, joined, "_bin")
-    bin_key = F.when(F.col("_edges").isNull(), F.col("_score")).otherwise(F.col("_bin").cast("double"))
+    repeats = (F.get("_edges", F.col("_bin")) == F.col("_score")) & (F.get("_edges", F.col("_bin") + 1) == F.col("_score"))
+    place = F.col("_bin") + F.when(repeats, F.lit(0.5)).otherwise(F.lit(0.0))
+    bin_key = F.when(F.col("_edges").isNull(), F.col("_score")).otherwise(place)
     counts = binned.groupBy(*group_cols, bin_key.alias("_key")).agg(
         F.count_if(F.col("_label") == 1).alias("_pos"), F.count_if(F.col("_label") == 0).alias("_neg")
     )

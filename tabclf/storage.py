@@ -58,16 +58,3 @@ def settle(small: DataFrame) -> DataFrame:
     metrics or candidates) and return it as a local table, so it stays valid after the
     caches it was computed from are released."""
     return small.sparkSession.createDataFrame(small.collect(), small.schema)
-
-
-@contextmanager
-def case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """Resolve column names case-sensitively inside a block (for generated names, such as
-    one-hot indicators, that may differ only in case), restoring the setting afterwards."""
-    key = "spark.sql.caseSensitive"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

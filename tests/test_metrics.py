@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclf.operators.metrics import classification_metrics, confusion, metrics_report, roc_auc
-from tabclf.operators.sketches import binned_roc_auc, score_quantiles
+from tabclf.operators.sketches import binned_roc_auc, level_cardinality, score_quantiles
 
 # Scored rows with tied scores and one score exactly on the threshold.
 SCORED = [
@@ -99,6 +99,24 @@ def test_binned_auc_is_exact_for_few_distinct_scores_and_close_otherwise(spark):
     assert abs(got[2] - exact[2]) <= 1e-3
 
 
+def test_binned_auc_keeps_a_frequent_score_apart_from_those_just_below(spark):
+    # Positives lie just below a score that most negatives share.
+    rows = [(0.5, 0)] * 9000 + [(0.4999 + k * 1e-8, 1) for k in range(300)] + [(k / 5000, k % 7 == 0) for k in range(2000)]
+    df = spark.createDataFrame([(1, float(s), int(y)) for s, y in rows], "g int, s double, y int")
+    exact = roc_auc(df, ["g"], "s", "y").first()["auc"]
+    assert abs(binned_roc_auc(df, ["g"], "s", "y").first()["auc"] - exact) <= 1e-3
+
+
+def test_level_cardinality_counts_few_levels_exactly_and_many_closely(spark):
+    df = spark.range(60_000).selectExpr(
+        "CASE WHEN id % 5 = 0 THEN NULL WHEN id % 5 = 1 THEN '' ELSE concat('v', id % 5) END AS few",
+        "concat('n', id % 400) AS some", "cast(id AS string) AS `all`", "cast(NULL AS string) AS none",
+    )
+    got = dict(map(tuple, level_cardinality(df, df.columns).collect()))
+    assert got["few"] == 4 and got["some"] == 400 and got["none"] == 0
+    assert abs(got["all"] - 60_000) <= 3_000
+
+
 def test_score_quantiles_are_observed_and_ordered(spark):
     rng = random.Random(5)
     values = [rng.random() for _ in range(5000)]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tabclf.operators.encoding import apply_codes, binary_encode, category_dictionary
 from tabclf.operators.scaling import column_ranges, minmax_scale
-from tabclf.plans.recipes import apply_ordinal, fit_one_hot, fit_ordinal, full_layout, one_hot_long, one_hot_wide, with_level_index
+from tabclf.plans.recipes import apply_ordinal, fit_one_hot, fit_ordinal, full_layout, one_hot_long, one_hot_wide, with_level_index, write_one_hot_file
 
 COLUMNS = ["age", "job", "balance", "loan", "day", "previous", "y"]
 ROWS = [
@@ -57,6 +60,45 @@ def test_one_hot_recipe_layout_and_values(raw):
     assert layout[-1] == (10, "y", "y", None)
 
 
+def _written(folder) -> list[list[str]]:
+    """The rows of a headed folder, after checking that all its files have the same header."""
+    headers, rows = [], []
+    for file in sorted(Path(folder).glob("part-*")):
+        with file.open(newline="", encoding="utf-8") as lines:
+            header, *rest = list(csv.reader(lines)) or [None]
+        if header:
+            headers.append(header)
+        rows += rest
+    assert headers and all(h == headers[0] for h in headers)
+    return [headers[0], *rows]
+
+
+def test_one_hot_file_equals_the_wide_table(raw, tmp_path):
+    prep = fit_one_hot(raw, columns=COLUMNS, expanded=["job", "day"], flags=["loan", "y"], measures=["age", "balance", "previous"])
+    write_one_hot_file(raw.repartition(3), prep, str(tmp_path / "file"))
+    wide = one_hot_wide(raw, prep)
+    header, *rows = _written(tmp_path / "file")
+    assert header == wide.columns
+    assert sorted(rows) == sorted(["" if v is None else str(v) for v in r] for r in wide.collect())
+    write_one_hot_file(raw.where("false"), prep, str(tmp_path / "empty"))
+    assert _written(tmp_path / "empty") == [wide.columns]
+
+
+def test_one_hot_file_holds_any_number_of_levels_under_exact_names(spark, tmp_path):
+    levels = ["Clerk", "clerk", 'says "hi", twice', "two\nlines", "", *(f"level {k}" for k in range(10_100))]
+    df = spark.createDataFrame([(k, v, None if k == 3 else "yes") for k, v in enumerate([*levels, None])], "age int, job string, y string")
+    prep = fit_one_hot(df, columns=["age", "job", "y"], expanded=["job"], flags=["y"], measures=[])
+    few = df.where("age % 1000 < 5 OR job IS NULL")
+    write_one_hot_file(few, prep, str(tmp_path / "file"))
+    header, *rows = _written(tmp_path / "file")
+    assert sorted(header) == sorted(["age", "y", *(f"job_{v}" for v in levels)])
+    assert len(rows) == few.count()
+    for age, *cells, y in rows:
+        ones = [header[k + 1] for k, v in enumerate(cells) if v == "1"]
+        assert ones == ([f"job_{levels[int(age)]}"] if int(age) < len(levels) else [])
+        assert len(cells) == len(levels) and y == ("" if age == "3" else "1")
+
+
 def test_long_form_has_one_row_per_row_and_column(raw):
     prep = fit_one_hot(raw, columns=COLUMNS, expanded=["job", "day"], flags=["loan", "y"], measures=["age", "balance", "previous"])
     long = one_hot_long(raw, prep, ["row_id"])
