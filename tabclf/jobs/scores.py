@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclf.operators.metrics import class_counts, confusion, metrics_report, roc_auc, with_rates
+from tabclf.operators.running import running_totals
 from tabclf.operators.sketches import binned_roc_auc, score_quantiles
 from tabclf.sources.tables import read_table
 
@@ -55,6 +56,27 @@ def approx_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned_roc_auc(_scores(spark, data_dir), [RUN], "score", "true_label", max_bins=1000)
 
 
+def best_cutoff_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score cutoff with the highest F1 of each run, and precision, recall and F1 there.
+
+    Rows at or above the cutoff count as class 1. Every distinct score is tried, and the highest wins
+    ties. Runs without positives have nulls.
+    """
+    hit = F.col("true_label") == 1
+    counts = _scores(spark, data_dir).groupBy(RUN, (-F.col("score")).alias("order")).agg(
+        F.count_if(hit).alias("tp"), F.count_if(~hit).alias("fp")
+    )
+    positives = counts.groupBy(RUN).agg(F.sum("tp").alias("positives"))
+    tp, fp = F.col("tp_before") + F.col("tp"), F.col("fp_before") + F.col("fp")
+    tried = running_totals(counts, [RUN], ["order"], ["tp", "fp"]).join(positives, RUN)
+    tried = tried.select(RUN, "positives", F.struct(
+        (2 * tp / (tp + fp + F.col("positives"))).alias("f1"), (-F.col("order")).alias("cutoff"),
+        (tp / (tp + fp)).alias("precision"), F.try_divide(tp, F.col("positives")).alias("recall"),
+    ).alias("at"))
+    best = tried.groupBy(RUN).agg(F.max(F.when(F.col("positives") > 0, F.col("at"))).alias("at"))
+    return best.select(RUN, "at.cutoff", "at.precision", "at.recall", "at.f1")
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of each run's scores (rank error at most 1e-4 of the run's rows)."""
     return score_quantiles(_scores(spark, data_dir), [RUN], F.col("score"), DECILES)
@@ -138,3 +160,17 @@ SELECT run_id, metric, value FROM (
                                       THEN 2 * precision * recall / (precision + recall) END FROM r
 )
 """
+
+BEST_CUTOFF_BY_RUN_SQL = """
+WITH counts AS (
+  SELECT run_id, probability[2] AS cutoff, count(*) AS n, count(*) FILTER (true_label = 1) AS p FROM model_scores GROUP BY ALL
+), tried AS (
+  SELECT run_id, cutoff, sum(p) OVER above AS tp, sum(n) OVER above AS named, sum(p) OVER (PARTITION BY run_id) AS positives
+  FROM counts WINDOW above AS (PARTITION BY run_id ORDER BY cutoff DESC)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY 2 * tp / (named + positives) DESC, cutoff DESC) AS place FROM tried
+)
+SELECT run_id, CASE WHEN positives > 0 THEN cutoff END AS cutoff, CASE WHEN positives > 0 THEN tp / named END AS precision,
+  CASE WHEN positives > 0 THEN tp / positives END AS recall, CASE WHEN positives > 0 THEN 2 * tp / (named + positives) END AS f1
+FROM ranked WHERE place = 1
+"""
