@@ -9,6 +9,7 @@ from tests.compare import assert_same
 
 CASES = [
     ("roc_auc_by_run", scores.roc_auc_by_run, scores.ROC_AUC_BY_RUN_SQL),
+    ("best_cutoff_by_run", scores.best_cutoff_by_run, scores.BEST_CUTOFF_BY_RUN_SQL),
     ("class_counts_by_run", scores.class_counts_by_run, scores.CLASS_COUNTS_BY_RUN_SQL),
     ("confusion_by_run", scores.confusion_by_run, scores.CONFUSION_BY_RUN_SQL),
     ("classification_metrics_by_run", scores.classification_metrics_by_run, scores.CLASSIFICATION_METRICS_BY_RUN_SQL),
