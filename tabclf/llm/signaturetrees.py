@@ -241,8 +241,8 @@ def _tight_groups(placed: DataFrame, shared: DataFrame, bits: DataFrame, percent
     large = placed.join(sizes.where(F.col("total") > BLOCK_MEMBERS), "group").select("a", "first", "n").checkpoint()
     if large.isEmpty():
         return small
-    agreeing = shared.join(large, "a").select("part", "first", "n")
-    same = agreeing.groupBy("part").agg(F.bit_xor(F.xxhash64("first")).alias("x"), F.bit_xor(F.xxhash64("first", F.lit(1))).alias("y"))
+    agreeing = shared.join(large, "a").select("part", "a", "first", "n")
+    same = agreeing.groupBy("part").agg(F.bit_xor(F.xxhash64("a", "first")).alias("x"), F.bit_xor(F.xxhash64("a", "first", F.lit(1))).alias("y"))
     once = same.groupBy("x", "y").agg(F.min("part").alias("part")).select("part")
     units = agreeing.join(once, "part").select(F.col("part").alias("group"), "first", "n")
     kind = placed.schema["first"].dataType.simpleString()
@@ -311,7 +311,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # a clash only makes a group larger.
     parts = rows.where("doc_id IS NOT NULL").mapInArrow(sign, "part bigint, a bigint")
     shared = parts.selectExpr("part", "a", "min(a) OVER (PARTITION BY part) AS b", "max(a) OVER (PARTITION BY part) AS c")
-    shared = shared.where("b < c").select("part", "a", "b").checkpoint()
+    # Each text once in a part, however many tasks met it: texts listed twice would cancel out in a part's name.
+    shared = shared.where("b < c").select("part", "a", "b").distinct().checkpoint()
     grouped = connected_components(shared).select(F.col("node").alias("a"), F.col("component").alias("group"))
     placed = texts.join(grouped, "a").select("group", "a", "first", "n").checkpoint()
     bits = texts.select("first", "n", "bits")

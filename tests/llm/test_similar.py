@@ -50,6 +50,18 @@ def test_equals_all_pairs(spark, rows, n, percent, block, monkeypatch):
     assert got == all_pairs(rows, n, percent)
 
 
+def test_large_groups_of_texts_met_by_two_tasks(spark, monkeypatch):
+    monkeypatch.setattr(signaturetrees, "BLOCK_MEMBERS", 100)
+    rows = []
+    for k in range(6):
+        words = [f"w{k}_{i}" for i in range(120)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:-1], "other"]))]
+    halves = spark.sparkContext.parallelize([(i + ahead, t) for ahead in (0, 100) for i, t in rows], 2)
+    docs = spark.createDataFrame(halves, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in signaturetrees.similar_documents(docs).collect()}
+    assert got == {i + ahead: i - i % 2 for i, _ in rows for ahead in (0, 100)}
+
+
 def test_one_of_each(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "x y z"), (None, text), (4, None)], "doc_id long, text string")
