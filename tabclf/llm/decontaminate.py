@@ -11,6 +11,7 @@ size, and documents are read once for each block.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,14 @@ from pyspark.sql import functions as F
 
 from tabclf.llm.selection import without_ids
 
-SPAN = 8
-#: Selected places within a span, one tuple per mask.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7))
-#: Words compared around a hit, and the share of them that must agree.
+#: Selected places within a span: masks by the least number of words of the passages they serve.
+#: Passages of fewer than eight words are looked up whole. For longer ones, every way to substitute
+#: as many words as AGREE allows leaves the selected places of some mask unchanged somewhere.
+MASKS = {n: (tuple(range(n)),) for n in range(1, 8)} | {
+    8: ((0, 1, 2, 3), (0, 1, 2, 4)),
+    16: ((0, 1, 3, 4, 5, 6), (0, 1, 3, 9, 10, 11), (0, 1, 2, 4, 8, 11)),
+}
+#: Neighbouring words compared, and the share of them that must agree.
 COMPARED, AGREE = 20, 0.8
 #: Passages are cut into overlapping pieces of this many words, so that no row is large.
 PIECE = 400
@@ -34,22 +39,26 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(words: Column, place: Column) -> Column:
-    """One hash per mask of the span that begins at ``place``."""
-    return F.array(*(F.xxhash64(F.lit(m), *(F.get(words, place + k) for k in mask)) for m, mask in enumerate(MASKS)))
+def _seeds(words: Column, place: Column, masks: Iterable[tuple[int, ...]]) -> Column:
+    """One hash per mask of the span that begins at ``place``, null where it does not fit."""
+    return F.array(
+        *(
+            F.when(F.get(words, place + mask[-1]).isNotNull(), F.xxhash64(F.lit(sum(1 << k for k in mask)), *(F.get(words, place + k) for k in mask)))
+            for mask in masks
+        )
+    )
 
 
-def _with_seeds(rows: DataFrame) -> DataFrame:
-    """A row for every seed at every place of ``words``; texts shorter than a span have none."""
-    long_enough = rows.where(F.size("words") >= SPAN)
-    placed = long_enough.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)))
-    return placed.withColumn("seed", F.explode(_seeds(F.col("words"), F.col("place"))))
+def _with_seeds(rows: DataFrame, masks: Iterable[tuple[int, ...]]) -> DataFrame:
+    """A row for every seed at every place of ``words``."""
+    placed = rows.where(F.size("words") > 0).withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
+    return placed.withColumn("seed", F.explode(_seeds(F.col("words"), F.col("place"), masks))).where("seed IS NOT NULL")
 
 
 def benchmark_pieces(benchmark: DataFrame) -> DataFrame:
     """``(item_id, piece, piece_words)``: the passages' words in overlapping pieces."""
     step = PIECE - COMPARED
-    items = benchmark.select("item_id", plain_words(F.col("text")).alias("all")).where(F.size("all") >= SPAN)
+    items = benchmark.select("item_id", plain_words(F.col("text")).alias("all")).where(F.size("all") > 0)
     starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("all") - COMPARED - 1), F.lit(step))
     return items.select("item_id", "all", F.explode(starts).alias("piece")).select(
         "item_id", "piece", F.slice("all", F.col("piece") + 1, PIECE).alias("piece_words")
@@ -61,20 +70,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``matched`` is the largest number of agreeing words among :data:`COMPARED` neighbouring ones (or
     the whole passage, if shorter); the places are those of the first and last compared word in the
-    document. Passages and texts of fewer than eight words, nulls among them, match nothing. Rows
-    that share an id, or have none, give one result together. Other columns are ignored.
+    document. Passages of fewer than eight words match only where all their words agree. Passages
+    and texts without words, nulls among them, match nothing. Rows that share an id, or have none,
+    give one result together. Other columns are ignored.
     """
     pieces = benchmark_pieces(benchmark)
-    total = pieces.agg(F.sum(F.size("piece_words"))).first()[0] or 0
-    blocks = total // BLOCK_WORDS + 1
+    served = F.greatest(F.lit(0), *(F.when(F.size("piece_words") >= least, least) for least in MASKS))
+    total, present = pieces.agg(F.sum(F.size("piece_words")), F.collect_set(served)).first()
+    blocks = (total or 0) // BLOCK_WORDS + 1
+    present = sorted(present) or [1]
+    masks = list(dict.fromkeys(mask for least in present for mask in MASKS[least]))
     texts = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
     found = []
     for block in range(blocks):
         some = pieces.where(F.pmod(F.xxhash64("item_id", "piece"), F.lit(blocks)) == block)
-        seeds = _with_seeds(some.withColumnRenamed("piece_words", "words")).select(
-            "seed", "item_id", "piece", F.col("place").alias("piece_place")
-        )
-        hits = _with_seeds(texts).join(F.broadcast(seeds), "seed").join(F.broadcast(some), ["item_id", "piece"])
+        seeds = reduce(
+            DataFrame.unionByName,
+            (_with_seeds(some.where(served == least).withColumnRenamed("piece_words", "words"), MASKS[least]) for least in present),
+        ).select("seed", "item_id", "piece", F.col("place").alias("piece_place"))
+        hits = _with_seeds(texts, masks).join(F.broadcast(seeds), "seed").join(F.broadcast(some), ["item_id", "piece"])
         found.append(_confirmed(hits))
     leaks = reduce(DataFrame.unionByName, found)
     return leaks.groupBy("doc_id", "item_id").agg(
@@ -83,19 +97,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _confirmed(hits: DataFrame) -> DataFrame:
-    length = F.size("piece_words")
-    first = F.greatest(F.lit(0), F.least(F.col("piece_place") - (COMPARED - SPAN) // 2, length - COMPARED))
-    laid = hits.withColumns({"from": first, "shift": F.col("place") - F.col("piece_place")}).withColumn(
-        "until", F.least(length, F.col("from") + COMPARED)
+    """The hits around which enough words agree, in any stretch of compared words that holds the hit."""
+    length, shift = F.size("piece_words"), F.col("place") - F.col("piece_place")
+    width = F.least(length, F.lit(COMPARED))
+    starts = F.sequence(F.greatest(F.lit(0), F.col("piece_place") - COMPARED + 1), F.least(F.col("piece_place"), length - width))
+    agree = lambda k: F.get("piece_words", k) == F.get("words", k + shift)
+    compared = F.transform(
+        starts, lambda k: F.struct(F.size(F.filter(F.sequence(k, k + width - 1), agree)).alias("matched"), k.alias("from"))
     )
-    agree = lambda k: F.get("piece_words", k) == F.get("words", k + F.col("shift"))
-    matched = F.size(F.filter(F.sequence(F.col("from"), F.col("until") - 1), agree))
+    least = F.when(length < 8, length).otherwise(AGREE * width)
     return (
-        laid.withColumn("matched", matched)
-        .where(F.col("matched") >= AGREE * (F.col("until") - F.col("from")))
+        hits.withColumn("good", F.filter(compared, lambda c: c["matched"] >= least))
+        .where(F.size("good") > 0)
         .select(
-            "doc_id", "item_id", "matched", (F.col("from") + F.col("shift")).alias("first_word"),
-            (F.col("until") - 1 + F.col("shift")).alias("last_word"),
+            "doc_id", "item_id", F.array_max("good.matched").alias("matched"),
+            F.greatest(F.lit(0), F.array_min("good.from") + shift).alias("first_word"),
+            (F.least(F.size("words"), F.array_max("good.from") + width + shift) - 1).alias("last_word"),
         )
     )
 

@@ -71,6 +71,27 @@ def test_leaks_tolerate_substitutions(spark):
     assert decontaminate.find_leaks(docs, items.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("length, changes", [(3, 0), (7, 0), (8, 1), (10, 2), (15, 3), (16, 3), (20, 4)])
+def test_leaks_are_found_whatever_is_substituted(spark, length, changes):
+    passage = [f"b{k}" for k in range(length)]
+    texts = [
+        " ".join(["before", *("other" if k in places else w for k, w in enumerate(passage)), "after"])
+        for places in itertools.combinations(range(length), changes)
+    ]
+    too_many = " ".join(["other"] * (changes + 1) + passage[changes + 1 :])
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    got = {r["doc_id"]: r["matched"] for r in decontaminate.find_leaks(documents(spark, [*texts, too_many]), items).collect()}
+    assert got == {k: length - changes for k in range(len(texts))}
+
+
+def test_leaks_at_the_edge_of_a_copied_part(spark):
+    passage = [f"b{k}" for k in range(60)]
+    part = [w if k not in (3, 7, 11, 15) else "other" for k, w in enumerate(passage[20:40])]
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    texts = [" ".join(["before"] * 30 + part + ["after"] * 30)]
+    assert [tuple(r) for r in decontaminate.find_leaks(documents(spark, texts), items).collect()] == [(0, 1, 16, 30, 49)]
+
+
 @pytest.mark.parametrize("lengths, counts", [([3, 5, 11], [2, 3, 1]), ([4, 6], [5, 2]), ([1], [9])])
 def test_budgets_are_met_as_well_as_possible(lengths, counts):
     reachable = {sum(n * t for n, t in zip(lengths, take)) for take in itertools.product(*(range(c + 1) for c in counts))}
