@@ -146,7 +146,7 @@ class GatedNetwork:
         for group in groups(texts, BUFFER):
             worst = np.full(len(group), -np.inf)
             lowered = [t.lower() for t in group]
-            for h, offsets in joined(lowered, NOT_ALPHANUMERIC):
+            for h, offsets in joined(lowered, NOT_ALPHANUMERIC, WINDOW):
                 if not len(h.begins):
                     continue
                 words, runs, at, place = _words(h)

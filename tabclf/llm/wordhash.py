@@ -117,15 +117,21 @@ def groups(texts: Iterable[bytes | None], size: int = BUFFER_BYTES) -> Iterator[
         yield group
 
 
-def joined(group: list[bytes], separators: np.ndarray = WHITE_SPACE) -> Iterator[tuple[Hashed, np.ndarray]]:
+def joined(group: list[bytes], separators: np.ndarray = WHITE_SPACE, again: int = 0) -> Iterator[tuple[Hashed, np.ndarray]]:
     """The hashed buffers of a group, each with the byte offset at which every text begins in it.
 
     Several texts share one buffer, separated by a line feed; a single long text comes as
-    several buffers, each with the one offset 0.
+    several buffers, each with the one offset 0. Each further one begins with the last ``again``
+    words before it.
     """
     if len(group) == 1 and len(group[0]) > BUFFER_BYTES:
+        kept = b""
         for piece in pieces(group[0], separators):
-            yield hashed(piece, separators), np.zeros(1, dtype=np.int64)
+            piece = kept + piece
+            h = hashed(piece, separators)
+            yield h, np.zeros(1, dtype=np.int64)
+            if again:
+                kept = b" ".join(piece[i:j] for i, j in zip(h.begins[-again:], h.ends[-again:]))
         return
     offsets = np.zeros(len(group), dtype=np.int64)
     np.cumsum([len(t) + 1 for t in group[:-1]], out=offsets[1:])

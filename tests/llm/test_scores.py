@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tabclf.llm import subwords, toxicity
+from tabclf.llm import subwords, toxicity, wordhash
 from tabclf.sources.tables import read_table
 
 
@@ -43,6 +43,15 @@ def test_odd_rows(spark, score):
     assert score(docs.limit(0), labels.limit(0)).collect() == []
 
 
+def test_windows_cross_the_cuts_of_a_long_text(monkeypatch):
+    """With the number of distinct words as a window's margin, a passage at a cut counts as a whole."""
+    net = toxicity.GatedNetwork()
+    monkeypatch.setattr(net, "forward", lambda x, index: np.array([len(set(row)) for row in index.tolist()]))
+    filler, passage = b"a" * 63 + b" ", b"b c d e f g h i "
+    text = filler * (wordhash.BUFFER_BYTES // len(filler) - 1) + b"a" * 55 + b" " + passage + filler * 100
+    assert net.scores([text])[0] == pytest.approx(toxicity.sigmoid(np.array([10.0]))[0], abs=1e-9)
+
+
 def test_gradients_of_the_recurrent_network():
     """Backward pass against finite differences."""
     rng = np.random.default_rng(0)
