@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
 MALE = "Mr|Mister|Herr|Monsieur|Señor|Sr|Господин|Κύριος"
 TITLE = rf"(?:{FEMALE}|{MALE})\.? "
+#: The country part of a phone number, which stays: calling codes of one and two digits, or else three.
+CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+#: What may stand between the digits of an international number: brackets only among the first eight,
+#: so that a remark after the number stays out of it.
+SPACE = r"[ \u00A0\u202F]"
+EARLY_GAP = rf"(?:\.|\)?{SPACE}?(?:[-–/(]{SPACE}?)?)"
+GAP = rf"(?:{SPACE}|[.–/-])?"
 ENTITY = "|".join(
     (
         r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,5}\.[A-Za-z]{2,24}",
@@ -27,6 +34,7 @@ ENTITY = "|".join(
         r"(?<!\d)(?:\d{4}[ -]){3}\d{4}(?!\d)",
         r"(?<!\d)\d{13,19}(?!\d)",
         r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\d)",
+        rf"(?<![\d+])\+\(?\d(?:{EARLY_GAP}\d){{7}}(?:{GAP}\d){{0,7}}(?!\d)",
         rf"(?<!\p{{L}}){TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+){{0,2}}",
     )
 )
@@ -56,7 +64,7 @@ def _kind(entity: Column) -> Column:
 
 def _parts(entity: Column) -> Column:
     """What an entity is, what stays before it, what is replaced, and what stays after it."""
-    before = F.regexp_extract(entity, rf"^(?:{TITLE}|\+\d{{1,3}})", 0)
+    before = F.regexp_extract(entity, rf"^(?:{TITLE}|{CALLING_CODE})", 0)
     after = F.regexp_extract(entity, r"(?<=@.{1,400})\.[A-Za-z]+$", 0)
     core = F.substring(entity, F.length(before) + 1, F.length(entity) - F.length(before) - F.length(after))
     return F.struct(_kind(entity).alias("kind"), before.alias("before"), core.alias("core"), after.alias("after"))

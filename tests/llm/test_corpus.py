@@ -50,6 +50,19 @@ def test_surrogates(spark):
     assert not any(x in got[2]["text"] for x in ("Ann", "Lee", "Петров", "233.254.104.120", "9807915762804490"))
 
 
+def test_international_phone_numbers(spark):
+    # Made-up phone numbers for this test, in the ways of English, French, German and Spanish texts.
+    numbers = ["+15551234567", "+33 1 23 45 67 89", "+49 30 901820", "+34 912 345 678", "+44 (0)20 7946 0958", "+49 (0) 30 / 901820", "+33.1.23.45.67.89"]
+    texts = [f"Call {n}. 5 of us (2 old) answer." for n in numbers] + ["C++ 20240101, +1234567 and 3+12345678 stay."]
+    got = {r["doc_id"]: r for r in pii.replace_entities(documents(spark, texts), "key").collect()}
+    for k, number in enumerate(numbers):
+        code = re.match(r"\+(1|\d\d)", number)[0]
+        shape = re.escape(code) + re.sub(r"\d", r"\\d", re.escape(number[len(code) :]))
+        assert got[k]["n_replaced"] == 1 and number not in got[k]["text"]
+        assert re.fullmatch(rf"Call {shape}\. 5 of us \(2 old\) answer\.", got[k]["text"])
+    assert got[len(numbers)]["text"] == texts[-1]
+
+
 def test_surrogates_stay_distinct_in_a_small_format(spark):
     found = spark.createDataFrame([("code", f"{k:02d}") for k in range(60)], "kind string, core string")
     again = {r["core"]: r["attempt"] for r in pii.repeated_draws(found, "key").collect()}
