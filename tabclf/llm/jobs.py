@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabclf.llm import chat, decontaminate, mixing, pii, rules, signaturetrees, subwords, tokencounts, tokenfiles, toxicity
+from tabclf.llm import chat, decontaminate, mixing, pii, repeats, rules, search, signaturetrees, subwords, tokencounts, tokenfiles, toxicity
 from tabclf.sources.tables import read_table
 from tabclf.storage import shared_dir
 
@@ -76,3 +76,13 @@ def written_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from every document."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return repeats.without_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
