@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabclf.llm import chat, decontaminate, mixing, pii, repeats, rules, search, signaturetrees, subwords, tokencounts, tokenfiles, toxicity
+from tabclf.llm import chat, crosstokens, decontaminate, mixing, pii, repeats, rules, search, signaturetrees, subwords, tokencounts, tokenfiles, toxicity
 from tabclf.sources.tables import read_table
 from tabclf.storage import shared_dir
 
@@ -86,3 +86,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and a piece model correspond in every document."""
+    return crosstokens.link_tokens(
+        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
