@@ -156,7 +156,8 @@ def ordinal_recipe_file(spark: SparkSession, data_dir: str) -> DataFrame:
     prep.dictionary.write.mode("overwrite").parquet(target + "/dictionary")
     write_csv_folder(apply_ordinal(df, prep, keep=ROW_ID), target + "/csv")
     schema = "source_file string, line_no bigint, " + ", ".join(f"`{c}` double" for c in RAW_COLUMNS)
-    return spark.read.schema(schema).option("header", True).csv(target + "/csv")
+    reader = spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+    return reader.csv(target + "/csv")
 
 
 def ordinal_recipe_fit_on_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +199,7 @@ def raw_one_hot_to_report(spark: SparkSession, data_dir: str, folds: int = 5, pa
     target = job_dir(spark, "raw_one_hot_to_report", data_dir)
     bad.write.mode("overwrite").parquet(target + "/quarantine")
     prep = fit_one_hot(good)
-    with_level_index(good, prep, keep=["call_id"]).write.mode("overwrite").parquet(target + "/prepared")
+    with_level_index(good, prep, keep=["call_id"], fill_constant=0.0).write.mode("overwrite").parquet(target + "/prepared")
     indexed = spark.read.parquet(target + "/prepared")
     vectors, inputs = with_indicator_vectors(indexed, prep)
     # Coefficient slots are named by position: the level texts stay in the layout table.

@@ -19,14 +19,17 @@ from tabclf.streaming.jobs import run_dictionary, run_ingest, run_scoring, run_u
 FILE_ORDER = ("source_file", "line_no")
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """Files and folders of part files named ``<name>*.parquet`` under ``data_dir`` as a stream.
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int = 1000, arriving: str | None = None
+) -> DataFrame:
+    """The table ``<name>.parquet`` under ``data_dir``, a file or a folder of part files, as a stream.
 
+    ``arriving`` is a pattern such as ``calls-*.parquet`` for tables whose files arrive beside each other.
     A micro batch takes at most ``files_per_batch`` new files, so a large backlog is worked
     through in several batches rather than one.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{data_dir.rstrip('/')}/{arriving or name + '[.]parquet'}")
 
 
 def stream_ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,9 @@ def stream_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running minimum and maximum of each numeric raw column as records arrive."""
     root = job_dir(spark, "stream_column_ranges", data_dir)
     stream = table_stream(spark, data_dir, "campaign_calls", CALLS_SCHEMA)
-    return run_update_aggregate(running_ranges(stream, NUMERIC_COLUMNS), ["column_name"], root + "/ranges", root + "/checkpoint")
+    ranges = run_update_aggregate(running_ranges(stream, NUMERIC_COLUMNS), ["column_name"], root + "/ranges", root + "/checkpoint")
+    # Columns without any record yet are listed too.
+    return spark.createDataFrame([(c,) for c in NUMERIC_COLUMNS], "column_name string").join(ranges, "column_name", "left")
 
 
 def _scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,8 @@ def apply_codes(
     Each column's lookup is joined null-safely on the value text. A lookup of at most
     ``broadcast_levels`` entries (counted first) is broadcast; a larger one is joined by shuffle.
     """
+    # Ranking the levels is costly, and the lookup of every column reads them.
+    dictionary = dictionary.checkpoint()
     counts = _level_counts(dictionary)
     out = df
     for c in columns:
@@ -93,11 +95,6 @@ def binary_encode(df: DataFrame, columns: Sequence[str], mapping: Mapping[str, i
     return df.withColumns(exprs)
 
 
-def indicator_name(source_column: str, level_text) -> F.Column:
-    """``<column>_<level>`` with every '.' removed from the level, as a Column."""
-    return F.concat(F.lit(source_column + "_"), F.translate(level_text, ".", ""))
-
-
 def one_hot_levels(df: DataFrame, columns: Sequence[str], first_position: int = 0) -> DataFrame:
     """The indicator columns of a one-hot encoding, in output order.
 

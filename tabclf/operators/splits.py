@@ -41,10 +41,6 @@ def holdout_rows(df: DataFrame, key_col: str, train_fraction: float = 0.7, seed:
     return df.where(~is_training(F.col(key_col), train_fraction, seed))
 
 
-def with_fold(df: DataFrame, key_col: str, num_folds: int, seed: int = 42, out_col: str = "fold") -> DataFrame:
-    return df.withColumn(out_col, fold_number(F.col(key_col), num_folds, seed))
-
-
 def split_class_balance(df: DataFrame, label_col: str) -> DataFrame:
     """Rows per (split, fold, label) of a table carrying ``split`` and ``fold``."""
     return df.groupBy("split", "fold", F.col(label_col).alias("label")).agg(F.count("*").alias("rows"))

@@ -244,7 +244,7 @@ def check_fold_classes(
 ) -> dict[int, int]:
     """Fail clearly when a validation fold or its training complement lacks a class.
 
-    With ``one_class_folds`` a validation fold may hold a single class; its AUC is then null.
+    With ``one_class_folds`` a validation fold may lack one class or both; its AUC is then null.
     Returns the row count of each fold (a tiny aggregate: folds x classes rows).
     """
     counts = df.groupBy(fold_col, label_col).count().collect()
@@ -253,10 +253,10 @@ def check_fold_classes(
         per_fold[int(r[fold_col])][int(r[label_col])] = int(r["count"])
     for fold in range(num_folds):
         classes = {k for k, v in per_fold.get(fold, {}).items() if v > 0}
-        if classes != {0, 1} and not (one_class_folds and classes):
+        if classes != {0, 1} and not one_class_folds:
             raise ValueError(f"fold {fold} holds classes {sorted(classes)}; every fold needs both classes 0 and 1")
         rest = {k for f, d in per_fold.items() if f != fold for k, v in d.items() if v > 0}
-        if rest != {0, 1}:
+        if classes and rest != {0, 1}:
             raise ValueError(f"the training rows outside fold {fold} hold classes {sorted(rest)}; both are needed")
     return {f: sum(d.values()) for f, d in per_fold.items()}
 
@@ -276,23 +276,22 @@ def fold_auc(
     """``(candidate_id, fold, auc, validation_rows)``: each candidate fitted on the other folds
     and scored by exact ROC AUC of P(class 1) on its fold.
 
-    A fold of one class fails the search, or has a null AUC with ``one_class_folds``.
+    A fold that lacks a class fails the search, or has a null AUC with ``one_class_folds``.
 
     Each distinct feature list is assembled and cached once and shared by all folds and
     candidates that use it; then every (fold, candidate) model scores its validation rows in
     one pass, and all AUCs come from one grouped job.
     """
     sizes = check_fold_classes(train, label_col, fold_col, num_folds, one_class_folds)
-    fits = fit_fold_candidates(train, candidates, label_col, fold_col, list(range(num_folds)), parallelism, names=names)
+    fits = fit_fold_candidates(train, candidates, label_col, fold_col, [f for f in range(num_folds) if sizes.get(f)], parallelism, names=names)
     scored = score_candidates(train, fits, label_col, key_col=fold_col, margin_fn=margin_fn, input_cols=input_cols)
     aucs = roc_auc(scored, ["candidate_id", fold_col], "p", "label")
-    size_map = F.create_map(*[x for f, n in sorted(sizes.items()) for x in (F.lit(f), F.lit(n))])
-    return aucs.select(
-        F.col("candidate_id").cast("int").alias("candidate_id"),
-        F.col(fold_col).cast("int").alias("fold"),
-        "auc",
-        F.element_at(size_map, F.col(fold_col)).cast("bigint").alias("validation_rows"),
+    # A fold without rows has no scores, and is listed all the same.
+    asked = train.sparkSession.createDataFrame(
+        [(c.candidate_id, f, sizes.get(f, 0)) for c in candidates for f in range(num_folds)], "candidate_id int, fold int, validation_rows bigint"
     )
+    found = aucs.select("candidate_id", F.col(fold_col).cast("int").alias("fold"), "auc")
+    return asked.join(found, ["candidate_id", "fold"], "left").select("candidate_id", "fold", "auc", "validation_rows")
 
 
 def leaderboard(per_fold: DataFrame) -> DataFrame:
@@ -308,10 +307,12 @@ def best_candidate(board: DataFrame, digits: int = 12) -> DataFrame:
 def holdout_auc(
     train: DataFrame, holdout: DataFrame, candidates: Sequence[Candidate], label_col: str, parallelism: int | None = None
 ) -> DataFrame:
-    """``(candidate_id, auc)``: each candidate fitted on ``train`` and scored on ``holdout``."""
+    """``(candidate_id, auc)``: each candidate fitted on ``train`` and scored on ``holdout``; null if
+    the holdout lacks a class or has no rows."""
     fitted = fit_candidates(train, candidates, label_col, parallelism)
     scored = score_candidates(holdout, {(None, cid): fit for cid, fit in fitted.items()}, label_col)
-    return roc_auc(scored, ["candidate_id"], "p", "label").select(F.col("candidate_id").cast("int"), "auc")
+    asked = train.sparkSession.createDataFrame([(c.candidate_id,) for c in candidates], "candidate_id int")
+    return asked.join(roc_auc(scored, ["candidate_id"], "p", "label"), "candidate_id", "left").select("candidate_id", "auc")
 
 
 def candidate_by_id(candidates: Iterable[Candidate], candidate_id: int) -> Candidate:

@@ -33,7 +33,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
     out = os.path.join(scratch, "out")
 
     def run():
-        stream = table_stream(spark, inbox, "calls", CALLS)
+        stream = table_stream(spark, inbox, "calls", CALLS, arriving="calls_*.parquet")
         return run_ingest(stream, out + "/calls", out + "/quarantine", out + "/checkpoint")
 
     _drop(spark, inbox, "calls_1", first, CALLS)
@@ -53,7 +53,7 @@ def test_dictionary_codes_never_change_across_restarts(spark, scratch):
     out = os.path.join(scratch, "dict")
 
     def run():
-        stream = table_stream(spark, inbox, "calls", CALLS, files_per_batch=1)
+        stream = table_stream(spark, inbox, "calls", CALLS, 1, "calls_*.parquet")
         return run_dictionary(stream, ["job", "y"], ["source_file", "line_no"], out + "/d", out + "/checkpoint")
 
     _drop(spark, inbox, "calls_1", first, CALLS)
@@ -72,7 +72,7 @@ def test_running_counts_resume_without_double_counting(spark, scratch):
     out = os.path.join(scratch, "counts")
 
     def run():
-        counts = table_stream(spark, inbox, "scores", SCORES).groupBy("run_id", "true_label").agg(F.count("*").alias("rows"))
+        counts = table_stream(spark, inbox, "scores", SCORES, arriving="scores_*.parquet").groupBy("run_id", "true_label").agg(F.count("*").alias("rows"))
         return {(r["run_id"], r["true_label"]): r["rows"] for r in run_update_aggregate(counts, ["run_id", "true_label"], out + "/c", out + "/checkpoint").collect()}
 
     _drop(spark, inbox, "scores_1", [(1, 1.0, 1), (1, 0.0, 0), (2, 0.0, 0)], SCORES)
@@ -90,7 +90,7 @@ def test_streaming_scores_are_written_once(spark, scratch):
     fit = LogisticFit(("x",), 0.0, (1.0,))
 
     def run():
-        stream = table_stream(spark, inbox, "rows", schema)
+        stream = table_stream(spark, inbox, "rows", schema, arriving="rows_*.parquet")
         return run_scoring(stream, fit, ["row_key"], "y", out + "/s", out + "/checkpoint")
 
     _drop(spark, inbox, "rows_1", [(1, 0.5, 1.0), (1, 0.5, 1.0)], schema)
