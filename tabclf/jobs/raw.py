@@ -29,9 +29,10 @@ from tabclf.plans.recipes import (
 )
 from tabclf.plans.search import Candidate, grid_from_table
 from tabclf.plans.workflow import tune_and_report
-from tabclf.sources.delimited import write_csv_folder
+from tabclf.sources.delimited import read_ordered_csv, write_csv_folder
 from tabclf.sources.schemas import (
     CALLS_SCHEMA,
+    EXPORT_SCHEMA,
     FEATURE_COLUMNS,
     FLAG_COLUMNS,
     MEASURE_COLUMNS,
@@ -125,13 +126,22 @@ def one_hot_recipe_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_recipe_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide one-hot file, a headed comma folder, and profile what was written.
+    """Write the wide one-hot file of the call records and profile it; see ``profiled_one_hot_file``."""
+    return profiled_one_hot_file(calls(spark, data_dir), job_dir(spark, "one_hot_recipe_file", data_dir) + "/csv")
+
+
+def exports_to_one_hot_file(spark: SparkSession, root: str) -> DataFrame:
+    """The same from the semicolon-separated export files under ``root``, quoted text included."""
+    return profiled_one_hot_file(read_ordered_csv(spark, root, EXPORT_SCHEMA), job_dir(spark, "exports_to_one_hot_file", root) + "/csv")
+
+
+def profiled_one_hot_file(df: DataFrame, target: str) -> DataFrame:
+    """Write the wide one-hot file, a headed comma folder, to ``target`` and profile what was written.
 
     ``(position, name, filled, total)``: per column of the file its exact name, the number of rows
     with a value, and the sum of the values; an indicator's sum is the number of rows of its level.
     """
-    df, prep = _one_hot(spark, data_dir)
-    target = job_dir(spark, "one_hot_recipe_file", data_dir) + "/csv"
+    spark, prep = df.sparkSession, fit_one_hot(df)
     write_one_hot_file(df, prep, target)
     # Rows hold numbers only; header lines hold names.
     rows = spark.read.text(target).where(F.col("value").rlike("^[-0-9.E,]*$")).select(F.split("value", ",").alias("cells"))

@@ -53,3 +53,19 @@ def test_text_survives_writing_and_reading(spark, scratch):
     got = read_ordered_csv(spark, folder, "t string", sep=";").orderBy("line_no").collect()
     assert [r["t"] for r in got] == texts and [r["line_no"] for r in got] == list(range(2, 8))
     assert all(r["source_file"].startswith("part-") for r in got)
+    assert sorted(r["t"] for r in read_inferred_csv(spark, folder, ";", line_breaks=True).collect()) == sorted(texts)
+
+
+def test_quoted_text_is_read_by_many_tasks(spark, scratch):
+    # Made-up text in which many records cross the splits of the file, and empty lines part some of them.
+    texts = [('line "%d";\n' % k) * (k % 7) + "\n" * (k % 3) + str(k) if k % 2 else f"plain {k}" for k in range(1500)]
+    with open(scratch + "/a.csv", "w", newline="") as file:
+        file.write("n;word\n" + "".join(f'{k};"{t.replace(chr(34), chr(34) * 2)}"\n' + "\n" * (k % 5 == 0) for k, t in enumerate(texts)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        df = read_ordered_csv(spark, scratch, SCHEMA)
+        assert df.rdd.getNumPartitions() > 4
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["line_no"], r["n"], r["word"]) for r in rows) == [(k + 2, k, t) for k, t in enumerate(texts)]
