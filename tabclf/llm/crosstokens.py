@@ -31,7 +31,7 @@ from tabclf.llm.wordcache import MIXED_SPACE, SPACES, batches, ids_of_words, loa
 from tabclf.storage import shared_dir
 
 #: Bytes of windows and their alignments that a worker remembers, before what Python adds to them.
-REMEMBERED = 48 << 20
+REMEMBERED = 64 << 20
 #: Rows of the broadcast table of pair counts, and pairs that a task counts before it passes them on.
 TABLE, COUNTED = 2_000_000, 4_000_000
 
@@ -65,8 +65,7 @@ class _Tokenizers:
     def __init__(self, a_path: str, b_path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.plain, self.b = load_tokenizer(a_path), load_tokenizer(a_path), SentencePieceProcessor(model_file=b_path)
-        self.plain.encode_special_tokens = True
+        self.a, self.b = load_tokenizer(a_path), SentencePieceProcessor(model_file=b_path)
         self.special = special_strings(self.a)
         letters, vocabulary = _byte_letters(), self.a.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -75,16 +74,22 @@ class _Tokenizers:
         pieces = map(self.b.id_to_piece, range(len(self.b)))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
         self.lengths = [np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes)]
-
-    def both(self, windows: list[bytes]) -> list[tuple[list[int], list[int]] | None]:
-        """Each window's ids of A and B, or None where they do not spell it."""
-        easy = [not any(s in w for s in self.special) for w in windows]
-        ids, ends = ids_of_words(self.a, [b" " + w for w, e in zip(windows, easy) if e])
-        own = iter([ids[i:j].tolist() for i, j in zip(ends[:-1], ends[1:])] if any(easy) else [])
-        first = [next(own) if e else self.plain.encode((b" " + w).decode(), add_special_tokens=False).ids for w, e in zip(windows, easy)]
-        second = list(chain.from_iterable(self._pieces(windows[k : k + 500]) for k in range(0, len(windows), 500)))
-        spells = lambda table, ids, w: b"".join(map(table.__getitem__, ids)) == b" " + w
-        return [(a, b) if spells(self.a_bytes, a, w) and spells(self.b_bytes, b, w) else None for a, b, w in zip(first, second, windows)]
+        #: Every id as text with what may follow it: the next id of the group, the other tokenizer, the next group.
+        self.labels = [b"%d%c" % (k, c) for k in range(max(map(len, self.lengths))) for c in b",|;"]
+
+    def first(self, windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of A of all windows, and their number in each."""
+        if not any(s in w for w in windows for s in self.special):
+            ids, ends = ids_of_words(self.a, [b" " + w for w in windows])
+            return ids.astype(np.int64), np.diff(ends)
+        self.a.encode_special_tokens = True
+        ids = [self.a.encode((b" " + w).decode(), add_special_tokens=False).ids for w in windows]
+        self.a.encode_special_tokens = False
+        return _flat(ids)
+
+    def second(self, windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of B of all windows, and their number in each."""
+        return _flat(list(chain.from_iterable(self._pieces(windows[k : k + 500]) for k in range(0, len(windows), 500))))
 
     def _pieces(self, windows: list[bytes]) -> list[list[int]]:
         """The ids of B of some windows: those of one text that joins them, if it ends a piece with each.
@@ -102,18 +107,14 @@ class _Tokenizers:
         return [self.b.encode(w.decode()) for w in windows]
 
 
-def aligned(a: list[int], b: list[int], a_lengths: np.ndarray, b_lengths: np.ndarray) -> Iterator[tuple[list[int], list[int]]]:
-    """The groups of one window: ids of A and B between places where both end a token."""
-    i = j = 0
-    while i < len(a):
-        k, m, x, y = i + 1, j + 1, a_lengths[a[i]], b_lengths[b[j]]
-        while x != y:
-            if x < y:
-                x, k = x + a_lengths[a[k]], k + 1
-            else:
-                y, m = y + b_lengths[b[m]], m + 1
-        yield a[i:k], b[j:m]
-        i, j = k, m
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.array(list(map(len, lists)), np.int64)
+    return np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), sizes
+
+
+def _spread(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places of all ranges, one range after another."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 class _Remembered:
@@ -121,38 +122,75 @@ class _Remembered:
 
     def __init__(self, tokenizers: _Tokenizers) -> None:
         self.tokenizers = tokenizers
-        self.lengths = [t.tolist() for t in tokenizers.lengths]
-        self.forget()
-
-    def forget(self) -> None:
-        self.row, self.text, self.size = {}, [], 0
+        self.row, self.text, self.size, self.used = {}, [], 0, np.zeros(0, np.int64)
         #: Tokens of A and of B, groups, links and whether the ids spell the window; then where its links begin.
         self.figures, self.begin, self.links = np.zeros((0, 5), np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
+    def forget(self) -> None:
+        """Keep the windows met again, if they take less than half of the room."""
+        windows = list(self.row)
+        cost = np.array([len(w) + len(t) + 150 for w, t in zip(windows, self.text)], np.int64) + 8 * self.figures[:, 3]
+        kept = np.flatnonzero(self.used > 1)
+        if cost[kept].sum() > REMEMBERED // 2:
+            kept = kept[:0]
+        links = self.figures[kept, 3]
+        self.row = {windows[k]: n for n, k in enumerate(kept.tolist())}
+        self.text = [self.text[k] for k in kept.tolist()]
+        self.links = self.links[_spread(self.begin[kept], links)]
+        self.begin = np.append(0, np.cumsum(links))
+        self.figures, self.used, self.size = self.figures[kept], self.used[kept] // 2, int(cost[kept].sum())
+
     def rows(self, texts: list[list[bytes]]) -> np.ndarray:
-        new = set().union(*texts).difference(self.row)
+        words = set().union(*texts)
+        new = words.difference(self.row)
         if self.size + sum(map(len, new)) > REMEMBERED:
             self.forget()
-            new = set().union(*texts)
+            new = words.difference(self.row)
         if new:
             self._learn(sorted(new, key=_ends_open))
-        return np.fromiter(map(self.row.__getitem__, chain.from_iterable(texts)), np.int64)
+        rows = np.fromiter(map(self.row.__getitem__, chain.from_iterable(texts)), np.int64)
+        self.used += np.bincount(rows, minlength=len(self.used))
+        return rows
 
     def _learn(self, windows: list[bytes]) -> None:
-        figures, links, ends = [], [], []
-        for window, ids in zip(windows, self.tokenizers.both(windows)):
-            self.row[window] = len(self.text)
-            groups = list(aligned(*ids, *self.lengths)) if ids else []
-            self.text.append(";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]).encode())
-            before = len(links)
-            for a, b in groups:
-                links += [x << 32 | y for x in a for y in b]
-            figures.append((len(ids[0]) if ids else 0, len(ids[1]) if ids else 0, len(groups), len(links) - before, ids is not None))
-            ends.append(len(links))
-            self.size += len(window) + len(self.text[-1]) + 8 * (len(links) - before) + 150
-        self.figures = np.concatenate([self.figures, np.array(figures, np.int64)])
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.array(ends, np.int64)])
-        self.links = np.concatenate([self.links, np.array(links, np.int64)])
+        known = self.tokenizers
+        (a, a_size), (b, b_size) = known.first(windows), known.second(windows)
+        spelled = b" " + b" ".join(windows)
+        if any(b"".join(map(table.__getitem__, ids.tolist())) != spelled for table, ids in ((known.a_bytes, a), (known.b_bytes, b))):
+            # Windows that the ids do not spell are found by halving.
+            if len(windows) > 1:
+                self._learn(windows[: len(windows) // 2])
+                self._learn(windows[len(windows) // 2 :])
+                return
+            self._add(windows, [b""], np.zeros((1, 5), np.int64), np.zeros(0, np.int64))
+            return
+        a_end, b_end = np.cumsum(known.lengths[0][a]), np.cumsum(known.lengths[1][b])
+        ends = np.zeros((2, len(spelled) + 1), bool)
+        ends[0, a_end] = ends[1, b_end] = True
+        both = np.cumsum(ends.all(axis=0))
+        a_group, b_group = both[a_end - 1], both[b_end - 1]
+        a_many, b_many = np.bincount(a_group), np.bincount(b_group)
+        a_stop, b_stop = np.cumsum(a_many), np.cumsum(b_many)
+        links = np.repeat(a, b_many[a_group]) << 32 | b[_spread((b_stop - b_many)[a_group], b_many[a_group])]
+        # In the text, the tokens of A of a group are followed by those of B.
+        label = np.empty(len(a) + len(b), np.int64)
+        a_last, b_last = np.arange(len(a)) + 1 == a_stop[a_group], np.arange(len(b)) + 1 == b_stop[b_group]
+        label[np.arange(len(a)) + (b_stop - b_many)[a_group]] = 3 * a + a_last
+        label[np.arange(len(b)) + a_stop[b_group]] = 3 * b + 2 * b_last
+        labels, stops = list(map(known.labels.__getitem__, label.tolist())), np.cumsum(a_size + b_size).tolist()
+        text = [b"".join(labels[i:j]) for i, j in zip([0, *stops], stops)]
+        window = np.repeat(np.arange(len(windows)), a_size)[a_stop - 1]
+        count = lambda weights=None: np.bincount(window, weights, len(windows)).astype(np.int64)
+        self._add(windows, text, np.stack([a_size, b_size, count(), count(a_many * b_many), np.ones_like(a_size)], axis=1), links)
+
+    def _add(self, windows: list[bytes], text: list[bytes], figures: np.ndarray, links: np.ndarray) -> None:
+        self.row.update(zip(windows, range(len(self.text), len(self.text) + len(windows))))
+        self.text += text
+        self.size += sum(map(len, windows)) + sum(map(len, text)) + 8 * len(links) + 150 * len(windows)
+        self.figures = np.concatenate([self.figures, figures])
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(figures[:, 3])])
+        self.links = np.concatenate([self.links, links])
+        self.used = np.concatenate([self.used, np.zeros(len(windows), np.int64)])
 
 
 @cache
@@ -160,11 +198,6 @@ def _worker(a_path: str, b_path: str) -> _Remembered:
     return _Remembered(_Tokenizers(a_path, b_path))
 
 
-def _spread(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The places of all ranges, one range after another."""
-    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-
-
 def _packed(links: np.ndarray, times: np.ndarray) -> bytes:
     """Links and how often each occurs; equal bytes of neighbouring numbers stand together and compress well."""
     return np.stack([links >> 32, links & 0xFFFFFFFF, times]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -197,8 +230,8 @@ def _described(known: _Remembered, texts: list[bytes]) -> Iterator[tuple]:
     listed = rows.tolist()
     for k in range(len(texts)):
         if good[k]:
-            whole = b";".join(map(known.text.__getitem__, listed[ends[k] - sizes[k] : ends[k]]))
-            yield *figures[k, :4].tolist(), hashlib.sha256(whole).hexdigest(), _packed(links[at[k] : at[k + 1]], times[at[k] : at[k + 1]])
+            whole = b"".join(map(known.text.__getitem__, listed[ends[k] - sizes[k] : ends[k]]))
+            yield *figures[k, :4].tolist(), hashlib.sha256(whole[:-1]).hexdigest(), _packed(links[at[k] : at[k + 1]], times[at[k] : at[k + 1]])
         else:
             yield 0, 0, 0, 0, "", b""
 
