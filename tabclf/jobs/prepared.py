@@ -6,11 +6,14 @@ Splits and folds are keyed on ``row_key``; repeated rows share a key and so stay
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabclf.functions.hashing import is_training, unit_draw
 from tabclf.operators.columns import checked_binary_label, count_where, rename_columns, with_class_weight, with_label
-from tabclf.operators.metrics import class_counts, metrics_report
+from tabclf.operators.metrics import class_counts, metrics_report, roc_auc
 from tabclf.operators.splits import holdout_rows, split_class_balance, training_rows, with_split, with_split_and_fold
 from tabclf.plans.logistic import LogisticFit, converged, fit_logistic, score
 from tabclf.plans.search import (
@@ -22,6 +25,7 @@ from tabclf.plans.search import (
     holdout_auc,
     leaderboard,
     predictions,
+    score_candidates,
     standard_grid,
 )
 from tabclf.plans.workflow import keyed_frames, tune_and_report
@@ -162,6 +166,54 @@ def grid_evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         return settle(holdout_auc(train, holdout, _grid(spark, data_dir, 0, 26), LABEL))
 
 
+def _holdout_quality(holdout: DataFrame, fits: dict[int, LogisticFit], asked: Sequence[int]) -> DataFrame:
+    """``(candidate_id, auc, correctly_classified, log_loss)`` of each asked model; null where none was fitted."""
+    ids = holdout.sparkSession.createDataFrame([(k,) for k in asked], "candidate_id int")
+    if not fits:
+        return ids.selectExpr("candidate_id", *[f"CAST(NULL AS double) AS {c}" for c in ("auc", "correctly_classified", "log_loss")])
+    scored = score_candidates(holdout, {(None, k): fit for k, fit in fits.items()}, LABEL)
+    p, actual = F.col("p"), F.col("label") == 1
+    rates = scored.groupBy("candidate_id").agg(
+        F.avg(((p > 0.5) == actual).cast("double")).alias("correctly_classified"),
+        F.avg(-F.log(F.when(actual, p).otherwise(1 - p))).alias("log_loss"),
+    )
+    auc = roc_auc(scored, ["candidate_id"], "p", "label")
+    return ids.join(auc, "candidate_id", "left").join(rates, "candidate_id", "left")
+
+
+def data_size_curve(spark: SparkSession, data_dir: str, shares: Sequence[float] = (0.01, 0.1, 1.0)) -> DataFrame:
+    """``(share, train_rows, auc, correctly_classified)``: how well a model of a share of the training rows does.
+
+    Every training row is tagged once with the smallest sample that holds it, so samples contain the smaller
+    ones and all are read from one cached table. Both scores are null if a sample lacks a class.
+    """
+    draw, sample = unit_draw(F.col(KEY), "size:42:"), F.lit(None).cast("int")
+    for k, share in reversed(list(enumerate(shares))):
+        sample = F.when(draw < share, F.lit(k)).otherwise(sample)
+    with cached(_labelled(prepared(spark, data_dir)).withColumns({"training": is_training(F.col(KEY)), "sample": sample})) as rows:
+        train = rows.where("training")
+        counts = {(r["sample"], r[LABEL]): r["n"] for r in train.where("sample IS NOT NULL").groupBy("sample", LABEL).agg(F.count("*").alias("n")).collect()}
+        held = [[sum(n for (s, y), n in counts.items() if s <= k and y == label) for label in (0, 1)] for k in range(len(shares))]
+        fits = {k: fit_logistic(train.where(F.col("sample") <= k), FEATURE_COLUMNS, LABEL, converged(0.01)) for k, n in enumerate(held) if all(n)}
+        quality = settle(_holdout_quality(rows.where("NOT training"), fits, range(len(shares))))
+    sizes = spark.createDataFrame([(k, float(s), sum(n)) for k, (s, n) in enumerate(zip(shares, held))], "candidate_id int, share double, train_rows bigint")
+    return sizes.join(quality, "candidate_id").select("share", "train_rows", "auc", "correctly_classified")
+
+
+def column_worth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(left_out, auc, log_loss)`` on the holdout of models fitted with all features and without each one."""
+    names = ["none", *FEATURE_COLUMNS]
+    grid = [Candidate(k, tuple(c for c in FEATURE_COLUMNS if c != name), converged(0.01)) for k, name in enumerate(names)]
+    with cached(_labelled(prepared(spark, data_dir))) as rows:
+        train = training_rows(rows, KEY)
+        classes = {r[LABEL] for r in train.select(LABEL).distinct().collect()}
+        if classes != {0, 1}:
+            raise ValueError(f"the training rows hold classes {sorted(classes)}; both 0 and 1 are needed")
+        quality = settle(_holdout_quality(holdout_rows(rows, KEY), fit_candidates(train, grid, LABEL), range(len(names))))
+    left_out = spark.createDataFrame(list(enumerate(names)), "candidate_id int, left_out string")
+    return left_out.join(quality, "candidate_id").select("left_out", "auc", "log_loss")
+
+
 # --- cross-validation ------------------------------------------------------------------
 
 
