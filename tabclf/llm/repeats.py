@@ -208,7 +208,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, group: int = GROUP) -> Da
 
     pieces = docs.where(F.length("text") >= length).select("doc_id", "h", "text").mapInArrow(cut, row)
     anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
-    shared = pieces.join(anchors.where("n > 1"), "anchor").select("id", "hash", "start", "windows", "anchor", "whole", F.expr("least = most").alias("same"))
+    # Written first, so that Spark can split a common anchor's pieces among tasks when it joins them.
+    anchors = anchors.where("n > 1").checkpoint()
+    shared = pieces.join(anchors, "anchor").select("id", "hash", "start", "windows", "anchor", "whole", F.expr("least = most").alias("same"))
     shared = shared.checkpoint()
 
     span = lambda windows: F.struct(F.col("start").alias("from"), (F.col("start") + windows + length - 1).alias("to"))
