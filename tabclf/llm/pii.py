@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
 MALE = "Mr|Mister|Herr|Monsieur|Señor|Sr|Господин|Κύριος"
 TITLE = rf"(?:{FEMALE}|{MALE})\.? "
+#: A word of a name, such as Anne-Marie or O'Brien; a possessive ending stays out of it.
+NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{Lu}))++"
 #: The country part of a phone number, which stays: calling codes of one and two digits, or else three.
 CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 #: What may stand between the digits of an international number: brackets only among the first eight,
@@ -30,12 +32,12 @@ ENTITY = "|".join(
     (
         r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,5}\.[A-Za-z]{2,24}",
         r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-        r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,40}\d)[A-Fa-f0-9]{32,128}(?![A-Za-z0-9])",
+        r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,40}\d)[A-Fa-f0-9]{32,}+(?![A-Za-z0-9])",
         r"(?<!\d)(?:\d{4}[ -]){3}\d{4}(?!\d)",
         r"(?<!\d)\d{13,19}(?!\d)",
         r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\d)",
         rf"(?<![\d+])\+\(?\d(?:{EARLY_GAP}\d){{7}}(?:{GAP}\d){{0,7}}(?!\d)",
-        rf"(?<!\p{{L}}){TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+){{0,2}}",
+        rf"(?<!\p{{L}}){TITLE}{NAME}(?: {NAME})*+",
     )
 )
 
@@ -138,7 +140,8 @@ def replace_entities(docs: DataFrame, key: str, broadcast_rows: int = 100_000) -
     """``(doc_id, text, n_replaced)``: every whole text with its entities replaced.
 
     One row per input row. Null texts stay null and texts without entities stay as they are, both
-    with 0 replacements. The result holds no original entity. Other columns are ignored.
+    with 0 replacements. People are found by the title before their name, so a later mention without one
+    stays. Other columns are ignored.
     """
     found = entities(docs).checkpoint()
     again = repeated_draws(found, key)

@@ -50,6 +50,17 @@ def test_surrogates(spark):
     assert not any(x in got[2]["text"] for x in ("Ann", "Lee", "Петров", "233.254.104.120", "9807915762804490"))
 
 
+def test_names_and_codes_of_any_length(spark):
+    # Made-up names and codes for this test.
+    names = ["Juan Carlos Lopez Garcia Marquez", "O'Brien", "Anne-Marie Lee-Jones"]
+    texts = [f"Mr. {n}'s bill came, and so on." for n in names] + ["key " + "0a1b" * 60 + " ends"]
+    got = {r["doc_id"]: r["text"] for r in pii.replace_entities(documents(spark, texts), "key").collect()}
+    for k, name in enumerate(names):
+        assert re.fullmatch(r"Mr\. [A-Za-z ]+'s bill came, and so on\.", got[k]), got[k]
+        assert not any(part in got[k] for part in re.findall(r"\w{3,}", name))
+    assert re.fullmatch(r"key [0-9a-f]{240} ends", got[3]) and got[3] != texts[3]
+
+
 def test_international_phone_numbers(spark):
     # Made-up phone numbers for this test, in the ways of English, French, German and Spanish texts.
     numbers = ["+15551234567", "+33 1 23 45 67 89", "+49 30 901820", "+34 912 345 678", "+44 (0)20 7946 0958", "+49 (0) 30 / 901820", "+33.1.23.45.67.89"]
