@@ -56,11 +56,46 @@ def test_names_and_codes_of_any_length(spark):
     texts = [f"Mr. {n}'s bill came, and so on." for n in names] + ["key " + "0a1b" * 60 + " ends"]
     got = {r["doc_id"]: r["text"] for r in pii.replace_entities(documents(spark, texts), "key").collect()}
     for k, name in enumerate(names):
-        assert re.fullmatch(r"Mr\. [A-Za-z ]+'s bill came, and so on\.", got[k]), got[k]
+        shape = re.sub(r"[\w']+", "[A-Z][a-z]+", name)
+        assert re.fullmatch(rf"Mr\. {shape}'s bill came, and so on\.", got[k]), got[k]
         assert not any(part in got[k] for part in re.findall(r"\w{3,}", name))
     assert re.fullmatch(r"key [0-9a-f]{240} ends", got[3]) and got[3] != texts[3]
 
 
+def test_later_mentions_of_a_person(spark):
+    # Made-up people for this test. Words in braces belong to a name.
+    texts = [
+        "Mrs. {Ann} {Lee} came. Later {Ann} {Lee} left; {Lee}'s car and {LEE} stayed. Leeds and annual too.",
+        "Dr. {Jane} {Roe} met Mr. {J.} {R.} {Smith-Jones}\uffff. {Smith}, {Jones} and Mrs. {Roe} met {Jane}.",
+        "Lee and Ann are unknown here.",
+        "Mr. {Lee} and Mrs. {Lee} met Prof. Dr. {Lee}.",
+    ]
+    given = [t.replace("Smith-Jones", "Smith}-{Jones").replace("{", "").replace("}", "") for t in texts]
+    got = {r["doc_id"]: r for r in pii.replace_entities(documents(spark, given), "key").collect()}
+    made = {}
+    for k, text in enumerate(texts):
+        pieces = re.split(r"\{(.*?)\}", text.replace("Smith-Jones", "Smith}-{Jones"))
+        shape = "".join(r"([^\W\d_]+\.?)" if n % 2 else re.escape(p) for n, p in enumerate(pieces))
+        found = re.fullmatch(shape, got[k]["text"])
+        assert found, got[k]["text"]
+        made[k] = list(zip(pieces[1::2], found.groups()))
+        assert all(old != new for old, new in made[k] if len(old) > 2)
+    for k in (0, 1):
+        assert len({(old.lower(), new.lower()) for old, new in made[k]}) == len({old.lower() for old, _ in made[k]})
+    assert made[0][5][1].isupper() and [got[k]["n_replaced"] for k in range(4)] == [5, 6, 0, 3]
+    husband, wife, professor = (new for _, new in made[3])
+    assert husband != wife and professor == husband and wife == made[0][1][1]
+
+
+def test_account_and_network_numbers(spark):
+    # Made-up numbers for this test.
+    values = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "123-45-6789", "2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"]
+    got = {r["doc_id"]: r["text"] for r in pii.replace_entities(documents(spark, [f"It is {v}, at 12:30:45." for v in values]), "key").collect()}
+    for k, value in enumerate(values):
+        shape = re.sub("[a-z]", "[a-z]", re.sub("[A-Z]", "[A-Y]", re.sub(r"\d", "0", value))).replace("[A-Y]", "[A-Z]").replace("0", r"\d")
+        assert re.fullmatch(rf"It is {shape}, at 12:30:45\.", got[k]) and value not in got[k], got[k]
+
+
 def test_international_phone_numbers(spark):
     # Made-up phone numbers for this test, in the ways of English, French, German and Spanish texts.
     numbers = ["+15551234567", "+33 1 23 45 67 89", "+49 30 901820", "+34 912 345 678", "+44 (0)20 7946 0958", "+49 (0) 30 / 901820", "+33.1.23.45.67.89"]
