@@ -15,6 +15,7 @@ from tabclf.operators.quarantine import exact_label_ok, partition_rows, present
 from tabclf.operators.scaling import column_ranges, minmax_scale
 from tabclf.operators.sketches import level_cardinality
 from tabclf.functions.hashing import split_label
+from tabclf.plans.recipe_stages import OneHotRecipe, OrdinalRecipe, compare_recipes
 from tabclf.plans.recipes import (
     OneHotPreparation,
     apply_ordinal,
@@ -28,7 +29,7 @@ from tabclf.plans.recipes import (
     write_one_hot_file,
 )
 from tabclf.plans.search import Candidate, grid_from_table
-from tabclf.plans.workflow import tune_and_report
+from tabclf.plans.workflow import keyed_frames, tune_and_report
 from tabclf.sources.delimited import read_ordered_csv, write_csv_folder
 from tabclf.sources.schemas import (
     CALLS_SCHEMA,
@@ -42,7 +43,7 @@ from tabclf.sources.schemas import (
     TEXT_COLUMNS,
 )
 from tabclf.sources.tables import read_table
-from tabclf.storage import job_dir
+from tabclf.storage import cached, job_dir
 
 FILE_ORDER = ("source_file", "line_no")
 ROW_ID = ["source_file", "line_no"]
@@ -222,6 +223,21 @@ def raw_one_hot_to_report(spark: SparkSession, data_dir: str, folds: int = 5, pa
     return result.report
 
 
+def compare_recipes_report(spark: SparkSession, data_dir: str, folds: int = 5, parallelism: int = 8) -> DataFrame:
+    """Which preparation predicts better, ordinal codes or one-hot indicators.
+
+    Preparation is learned inside each fold; both recipes see the same rows, split and folds. Records
+    with a bad label or flag or without a number are set aside in a quarantine table.
+    """
+    ok = exact_label_ok(_c("y")) & flags_and_measures_ok(["default", "housing", "loan"], NUMERIC_COLUMNS)
+    good, bad = partition_rows(calls(spark, data_dir), ok)
+    bad.write.mode("overwrite").parquet(job_dir(spark, "compare_recipes_report", data_dir) + "/quarantine")
+    with cached(good.withColumn("label", (_c("y") == "yes").cast("int"))) as rows:
+        train, holdout = keyed_frames(rows, "call_id", "label", folds)
+        recipes = {"ordinal": OrdinalRecipe(["label"], FILE_ORDER), "one_hot": OneHotRecipe(["label"])}
+        return compare_recipes(train, holdout, recipes, _grid(spark, data_dir, FEATURE_COLUMNS), "label", "fold", folds, parallelism)
+
+
 def one_hot_margin(prep: OneHotPreparation):
     """Margin of a model over plain columns followed by indicator groups, read from each row's
     level indices: one array lookup per group instead of one product per level."""
