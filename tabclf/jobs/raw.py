@@ -7,6 +7,9 @@ form all matter, so no job trims or folds them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tabclf.operators.quarantine import exact_label_ok, partition_rows, present
 from tabclf.operators.scaling import column_ranges, minmax_scale
 from tabclf.operators.sketches import level_cardinality
 from tabclf.functions.hashing import split_label
+from tabclf.plans.logistic import LogisticSettings, converged
 from tabclf.plans.recipe_stages import OneHotRecipe, OrdinalRecipe, compare_recipes
 from tabclf.plans.recipes import (
     OneHotPreparation,
@@ -204,10 +208,25 @@ def raw_to_report(spark: SparkSession, data_dir: str, folds: int = 5, parallelis
 
 def raw_one_hot_to_report(spark: SparkSession, data_dir: str, folds: int = 5, parallelism: int | None = None) -> DataFrame:
     """Quarantine, one-hot preparation as sparse indicators, keyed split on call_id, search, refit, report."""
+    return _one_hot_report(spark, data_dir, "raw_one_hot_to_report", lambda s: s, folds, parallelism)
+
+
+def tune_report_one_hot_sparse(spark: SparkSession, data_dir: str, folds: int = 5, parallelism: int | None = None) -> DataFrame:
+    """The same report from models that all reach the minimum of their penalized loss.
+
+    Iteration caps of the grid don't apply, so the report depends on the rows and penalties alone.
+    """
+    minimum = lambda s: replace(converged(s.reg_param, s.elastic_net_param), max_gap=1e-5)
+    return _one_hot_report(spark, data_dir, "tune_report_one_hot_sparse", minimum, folds, parallelism)
+
+
+def _one_hot_report(
+    spark: SparkSession, data_dir: str, job: str, settings: Callable[[LogisticSettings], LogisticSettings], folds: int, parallelism: int | None
+) -> DataFrame:
     df = calls(spark, data_dir)
     ok = exact_label_ok(_c("y")) & flags_and_measures_ok(["default", "housing", "loan"], MEASURE_COLUMNS)
     good, bad = partition_rows(df, ok)
-    target = job_dir(spark, "raw_one_hot_to_report", data_dir)
+    target = job_dir(spark, job, data_dir)
     bad.write.mode("overwrite").parquet(target + "/quarantine")
     prep = fit_one_hot(good)
     with_level_index(good, prep, keep=["call_id"], fill_constant=0.0).write.mode("overwrite").parquet(target + "/prepared")
@@ -216,8 +235,9 @@ def raw_one_hot_to_report(spark: SparkSession, data_dir: str, folds: int = 5, pa
     # Coefficient slots are named by position: the level texts stay in the layout table.
     slot_names = tuple(prep.plain) + tuple(f"slot_{i}" for i in range(len(prep.plain), prep.width))
     margin_fn, input_cols = one_hot_margin(prep)
+    grid = [replace(c, settings=settings(c.settings)) for c in _grid(spark, data_dir, inputs)]
     result = tune_and_report(
-        vectors, "call_id", "y", _grid(spark, data_dir, inputs), folds, parallelism,
+        vectors, "call_id", "y", grid, folds, parallelism,
         names=lambda _: slot_names, margin_fn=margin_fn, input_cols=input_cols,
     )
     return result.report

@@ -13,10 +13,13 @@ as a column expression: scoring many models is then one projection rather than o
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +29,16 @@ from tabclf.storage import cached
 
 @dataclass(frozen=True)
 class LogisticSettings:
-    """Penalty strength, L1 share, iteration cap and convergence tolerance of one fit."""
+    """Penalty strength, L1 share, iteration cap and convergence tolerance of one fit.
+
+    With ``max_gap``, the fit must also come that near to the minimum, as ``optimality_gap`` measures it.
+    """
 
     reg_param: float = 0.0
     elastic_net_param: float = 0.0
     max_iter: int = 100
     tol: float = 1e-6
+    max_gap: float | None = None
 
 
 def converged(reg_param: float, elastic_net_param: float = 0.0) -> LogisticSettings:
@@ -83,6 +90,30 @@ def estimator(
     return lr
 
 
+def optimality_gap(
+    model: LogisticRegressionModel, assembled: DataFrame, settings: LogisticSettings, label_col: str, features_col: str = "features"
+) -> float:
+    """How far a fit is from the minimum of the penalized loss: 0 there, and only there.
+
+    This is the largest slope left in any direction, per standard deviation of a feature. A coefficient
+    of 0 may keep a slope up to its L1 penalty. Takes two aggregates over the rows.
+    """
+    p = F.get(vector_to_array("probability"), F.lit(1))
+    rows = model.transform(assembled).select(F.col(features_col).alias("x"), F.col(label_col).alias("y"), F.abs(p - F.col(label_col)).alias("miss"))
+    # Misses are too high for class 0 and too low for class 1, so each class has weights of one sign.
+    sums = rows.where("miss > 0").groupBy("y").agg(Summarizer.sum(F.col("x"), F.col("miss")).alias("x"), F.sum("miss").alias("miss")).collect()
+    whole = rows.agg(Summarizer.std(F.col("x")).alias("std"), F.count(F.lit(1)).alias("n")).first()
+    sign = lambda r: -1 if r["y"] == 1 else 1
+    slope = sum((sign(r) * r["x"].toArray() for r in sums), np.zeros(model.numFeatures)) / whole["n"]
+    std = whole["std"].toArray()
+    varies = std > 0
+    scaled = (model.coefficients.toArray() * std)[varies]
+    slope = slope[varies] / std[varies] + settings.reg_param * (1 - settings.elastic_net_param) * scaled
+    l1 = settings.reg_param * settings.elastic_net_param
+    left = np.where(scaled != 0, np.abs(slope + l1 * np.sign(scaled)), np.maximum(np.abs(slope) - l1, 0))
+    return float(max([abs(sum(sign(r) * r["miss"] for r in sums)) / whole["n"], *left]))
+
+
 def fit_assembled(
     assembled: DataFrame,
     features: Sequence[str],
@@ -91,8 +122,21 @@ def fit_assembled(
     weight_col: str | None = None,
     features_col: str = "features",
 ) -> LogisticFit:
-    """Fit on a table that already holds the assembled vector column."""
+    """Fit on a table that already holds the assembled vector column.
+
+    A fit that misses the settings' ``max_gap`` is made again with smaller tolerances, and fails if none
+    is enough.
+    """
     model = estimator(settings, label_col, features_col, weight_col).fit(assembled)
+    if settings.max_gap is not None:
+        if weight_col is not None:
+            raise ValueError("max_gap is measured for rows of equal weight only")
+        tol = settings.tol
+        while (gap := optimality_gap(model, assembled, settings, label_col, features_col)) > settings.max_gap:
+            tol /= 1000
+            if tol < 1e-18:
+                raise ValueError(f"{settings} stays {gap} away from its minimum")
+            model = estimator(replace(settings, tol=tol), label_col, features_col).fit(assembled)
     return LogisticFit(tuple(features), float(model.intercept), tuple(float(x) for x in model.coefficients.toArray()))
 
 
