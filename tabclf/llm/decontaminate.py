@@ -6,7 +6,8 @@ joined with the seeds at every word of every document. Around each hit the passa
 are laid side by side, and the pair counts when enough words agree, whatever was substituted.
 
 Documents are never shuffled. The benchmark is the small side: it is broadcast in blocks of bounded
-size, and documents are read once for each block.
+size, and documents are read once for each block. Long texts are cut into overlapping pieces first, and
+a hit holds only the words around it, so a long text with many hits needs no more memory than a short one.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ MASKS = {n: (tuple(range(n)),) for n in range(1, 8)} | {
 #: Neighbouring words compared, and the share of them that must agree.
 COMPARED, AGREE = 20, 0.8
 #: Passages are cut into overlapping pieces of this many words, so that no row is large.
-PIECE = 400
+PIECE = 100
+#: Places of a document whose hits are looked up together.
+PLACES = 200
 #: Benchmark words broadcast at once.
 BLOCK_WORDS = 500_000
 
@@ -49,12 +52,33 @@ def _seeds(words: Column, place: Column, masks: Iterable[tuple[int, ...]]) -> Co
     )
 
 
-def _with_seeds(rows: DataFrame, masks: Iterable[tuple[int, ...]]) -> DataFrame:
-    """A row for every seed at every place of ``words``."""
-    placed = rows.where(F.size("words") > 0).withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
+def _with_seeds(rows: DataFrame, masks: Iterable[tuple[int, ...]], places: Column | None = None) -> DataFrame:
+    """A row for every seed at every place of ``words``, or at the given ones."""
+    places = F.sequence(F.lit(0), F.size("words") - 1) if places is None else places
+    placed = rows.where(F.size("words") > 0).withColumn("place", F.explode(places))
     return placed.withColumn("seed", F.explode(_seeds(F.col("words"), F.col("place"), masks))).where("seed IS NOT NULL")
 
 
+def _text_seeds(docs: DataFrame, masks: Iterable[tuple[int, ...]]) -> DataFrame:
+    """``(doc_id, total, place, seed, near, at)``: every seed of every document.
+
+    ``total`` counts the document's words; ``near`` holds the words that may be compared around the
+    seed, which begins at its index ``at``.
+    """
+    texts = docs.select("doc_id", plain_words(F.col("text")).alias("all"))
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("all") - 1), F.lit(PLACES))
+    piece = lambda s: F.struct(s.alias("start"), F.slice("all", F.greatest(F.lit(1), s - COMPARED + 2), F.lit(PLACES + 2 * COMPARED)).alias("words"))
+    # The outer form, since the inner one would split the text again to leave out empty ones.
+    pieces = texts.select("doc_id", F.size("all").alias("total"), F.explode_outer(F.transform(starts, piece)).alias("p")).select("doc_id", "total", "p.*")
+    before = F.least(F.col("start"), F.lit(COMPARED - 1))
+    places = F.sequence(before, F.least(before + PLACES, F.size("words")) - 1)
+    at = F.least(F.col("place"), F.lit(COMPARED - 1))
+    return _with_seeds(pieces, masks, places).select(
+        "doc_id", "total", (F.col("start") - before + F.col("place")).alias("place"), "seed",
+        F.slice("words", F.col("place") - at + 1, at + COMPARED).alias("near"), at.alias("at"),
+    )
+
+
 def benchmark_pieces(benchmark: DataFrame) -> DataFrame:
     """``(item_id, piece, piece_words)``: the passages' words in overlapping pieces."""
     step = PIECE - COMPARED
@@ -80,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks = (total or 0) // BLOCK_WORDS + 1
     present = sorted(present) or [1]
     masks = list(dict.fromkeys(mask for least in present for mask in MASKS[least]))
-    texts = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
+    texts = _text_seeds(docs, masks)
     found = []
     for block in range(blocks):
         some = pieces.where(F.pmod(F.xxhash64("item_id", "piece"), F.lit(blocks)) == block)
@@ -88,7 +112,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             DataFrame.unionByName,
             (_with_seeds(some.where(served == least).withColumnRenamed("piece_words", "words"), MASKS[least]) for least in present),
         ).select("seed", "item_id", "piece", F.col("place").alias("piece_place"))
-        hits = _with_seeds(texts, masks).join(F.broadcast(seeds), "seed").join(F.broadcast(some), ["item_id", "piece"])
+        hits = texts.join(F.broadcast(seeds), "seed").join(F.broadcast(some), ["item_id", "piece"])
         found.append(_confirmed(hits))
     leaks = reduce(DataFrame.unionByName, found)
     return leaks.groupBy("doc_id", "item_id").agg(
@@ -101,7 +125,7 @@ def _confirmed(hits: DataFrame) -> DataFrame:
     length, shift = F.size("piece_words"), F.col("place") - F.col("piece_place")
     width = F.least(length, F.lit(COMPARED))
     starts = F.sequence(F.greatest(F.lit(0), F.col("piece_place") - COMPARED + 1), F.least(F.col("piece_place"), length - width))
-    agree = lambda k: F.get("piece_words", k) == F.get("words", k + shift)
+    agree = lambda k: F.get("piece_words", k) == F.get("near", k - F.col("piece_place") + F.col("at"))
     compared = F.transform(
         starts, lambda k: F.struct(F.size(F.filter(F.sequence(k, k + width - 1), agree)).alias("matched"), k.alias("from"))
     )
@@ -112,7 +136,7 @@ def _confirmed(hits: DataFrame) -> DataFrame:
         .select(
             "doc_id", "item_id", F.array_max("good.matched").alias("matched"),
             F.greatest(F.lit(0), F.array_min("good.from") + shift).alias("first_word"),
-            (F.least(F.size("words"), F.array_max("good.from") + width + shift) - 1).alias("last_word"),
+            (F.least(F.col("total"), F.array_max("good.from") + width + shift) - 1).alias("last_word"),
         )
     )
 

@@ -151,6 +151,17 @@ def test_leaks_at_the_edge_of_a_copied_part(spark):
     assert [tuple(r) for r in decontaminate.find_leaks(documents(spark, texts), items).collect()] == [(0, 1, 16, 30, 49)]
 
 
+def test_hits_of_long_texts_stay_small(spark):
+    passage = [f"b{k}" for k in range(60)]
+    texts = [" ".join(["before"] * n + passage + ["after"] * 900) for n in (0, 150, 181, 199, 200, 390)]
+    docs = documents(spark, texts)
+    longest = decontaminate._text_seeds(docs, [(0, 1, 2)]).selectExpr("max(size(near)) AS n", "count(DISTINCT doc_id, place) AS places").first()
+    assert longest["n"] == 2 * decontaminate.COMPARED - 1 and longest["places"] == sum(len(t.split()) - 2 for t in texts)
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    got = {r["doc_id"]: (r["matched"], r["first_word"], r["last_word"]) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert got == {k: (20, n, n + 59) for k, n in enumerate((0, 150, 181, 199, 200, 390))}
+
+
 @pytest.mark.parametrize("lengths, counts", [([3, 5, 11], [2, 3, 1]), ([4, 6], [5, 2]), ([1], [9])])
 def test_budgets_are_met_as_well_as_possible(lengths, counts):
     reachable = {sum(n * t for n, t in zip(lengths, take)) for take in itertools.product(*(range(c + 1) for c in counts))}
