@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tabclf.jobs.raw import profiled_one_hot_file
 from tabclf.operators.encoding import apply_codes, binary_encode, category_dictionary
 from tabclf.operators.scaling import column_ranges, minmax_scale
 from tabclf.plans.recipes import apply_ordinal, fit_one_hot, fit_ordinal, full_layout, one_hot_long, one_hot_wide, with_level_index, write_one_hot_file
@@ -99,6 +100,23 @@ def test_one_hot_file_holds_any_number_of_levels_under_exact_names(spark, tmp_pa
         assert len(cells) == len(levels) and y == ("" if age == "3" else "1")
 
 
+def _many_levels(spark):
+    """3,000 call records of 300 jobs, in one partition."""
+    texts = {c: F.lit("no") for c in ("marital", "education", "default", "housing", "loan", "contact", "month", "poutcome", "y", "source_file")}
+    numbers = {c: F.col("id").cast("int") for c in ("age", "balance", "duration", "campaign", "pdays", "previous")}
+    job = F.concat(F.lit("job "), F.col("id") % 300)
+    ids = {"call_id": F.col("id"), "client_id": F.col("id"), "line_no": F.col("id"), "logged_at": F.current_timestamp()}
+    return spark.range(0, 3000, 1, 1).withColumns({**ids, **texts, **numbers, "job": job, "day": F.lit(1)}).drop("id")
+
+
+def test_profiled_one_hot_file_takes_little_room(spark, tmp_path):
+    profile = profiled_one_hot_file(_many_levels(spark), str(tmp_path / "file")).collect()
+    size = sum(file.stat().st_size for file in (tmp_path / "file").glob("part-*"))
+    assert 0 < size < 3000 * len(profile) / 5
+    jobs = [(r["filled"], r["total"]) for r in profile if r["name"].startswith("job_")]
+    assert jobs == [(3000, 10.0)] * 300
+
+
 def test_long_form_has_one_row_per_row_and_column(raw):
     prep = fit_one_hot(raw, columns=COLUMNS, expanded=["job", "day"], flags=["loan", "y"], measures=["age", "balance", "previous"])
     long = one_hot_long(raw, prep, ["row_id"])
