@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tabclf.jobs.raw import profiled_one_hot_file
+from tabclf.jobs.raw import one_hot_recipe_file, profiled_one_hot_file
 from tabclf.operators.encoding import apply_codes, binary_encode, category_dictionary
 from tabclf.operators.scaling import column_ranges, minmax_scale
 from tabclf.plans.recipes import apply_ordinal, fit_one_hot, fit_ordinal, full_layout, one_hot_long, one_hot_wide, with_level_index, write_one_hot_file
+from tabclf.storage import job_dir
 
 COLUMNS = ["age", "job", "balance", "loan", "day", "previous", "y"]
 ROWS = [
@@ -117,6 +118,13 @@ def test_profiled_one_hot_file_takes_little_room(spark, tmp_path):
     assert jobs == [(3000, 10.0)] * 300
 
 
+def test_one_hot_file_of_a_small_table_is_read_by_every_core(spark, tmp_path):
+    _many_levels(spark).write.parquet(str(tmp_path / "campaign_calls.parquet"))
+    one_hot_recipe_file(spark, str(tmp_path))
+    folder = job_dir(spark, "one_hot_recipe_file", str(tmp_path)) + "/csv"
+    assert len(spark.read.text(folder).inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_long_form_has_one_row_per_row_and_column(raw):
     prep = fit_one_hot(raw, columns=COLUMNS, expanded=["job", "day"], flags=["loan", "y"], measures=["age", "balance", "previous"])
     long = one_hot_long(raw, prep, ["row_id"])
