@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from tabclf.jobs import raw
 from tabclf.sources.delimited import read_inferred_csv, read_ordered_csv, write_csv_folder
 
 SCHEMA = "n int, word string"
@@ -69,3 +72,10 @@ def test_quoted_text_is_read_by_many_tasks(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r["line_no"], r["n"], r["word"]) for r in rows) == [(k + 2, k, t) for k, t in enumerate(texts)]
+
+
+def test_prepared_file_is_read_by_many_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(raw, "ROWS_PER_FILE", 100)
+    rows = raw.ordinal_recipe_file(spark, sf0001)
+    sizes = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) == 100 and sum(sizes) == raw.calls(spark, sf0001).count()
