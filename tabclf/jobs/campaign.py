@@ -48,9 +48,11 @@ def score_new_calls(spark: SparkSession, data_dir: str, since: datetime = NEW_SI
     root = job_dir(spark, "score_new_calls", data_dir)
     new = F.col("logged_at") >= F.timestamp_seconds(F.lit(int(since.timestamp())))
     usable = flags_and_measures_ok(["default", "housing", "loan"], MEASURE_COLUMNS)
-    good, bad = partition_rows(first_rows(calls(spark, data_dir), "call_id", FILE_ORDER), usable & (new | exact_label_ok(F.col("y"))))
-    publish(spark, f"{root}/quarantine", bad.write.parquet)
-    rows = spark.read.parquet(publish(spark, f"{root}/usable", good.withColumn("new", new).write.parquet))
+    first = first_rows(calls(spark, data_dir), "call_id", FILE_ORDER).withColumn("new", new)
+    # Saved once: the calls set aside, the earlier and the new ones would each group all deliveries again.
+    first = spark.read.parquet(publish(spark, f"{root}/first", first.write.parquet))
+    rows, bad = partition_rows(first, usable & (F.col("new") | exact_label_ok(F.col("y"))))
+    publish(spark, f"{root}/quarantine", bad.drop("new").write.parquet)
     history = rows.where("NOT new")
     prep = fit_one_hot(history)
     save_model(f"{root}/model", prep, *fit_one_hot_model(history, prep, converged(0.01)))

@@ -102,3 +102,16 @@ def test_stopped_write_leaves_the_earlier_version(spark, scratch):
     assert current(spark, scratch) == first and spark.read.parquet(first).count() == 3
     second = publish(spark, scratch, spark.range(5).write.parquet)
     assert current(spark, scratch) == second and spark.read.parquet(first).count() == 3
+
+
+def test_scoring_reads_the_deliveries_once(spark, sf0001, monkeypatch):
+    met, calls = spark.sparkContext.accumulator(0), campaign.calls(spark, sf0001)
+
+    def counted(batches):
+        for batch in batches:
+            met.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(campaign, "calls", lambda *_: calls.mapInArrow(counted, calls.schema))
+    assert campaign.score_new_calls(spark, sf0001).count() > 100
+    assert met.value == calls.count()
