@@ -57,6 +57,29 @@ def test_each_setting_is_fitted_once_per_fold(train, monkeypatch):
     assert len(calls) == 12
 
 
+def test_caps_that_are_not_reached_share_one_fit(train, monkeypatch):
+    asked = []
+    real = search.fit_assembled
+    monkeypatch.setattr(search, "fit_assembled", lambda rows, names, s, *rest: asked.append(s) or real(rows, names, s, *rest))
+    # A strong L1 penalty stops at once; the weak ridge reaches every cap.
+    settings = [LogisticSettings(r, e, cap) for r, e in ((2.0, 1.0), (0.01, 0.0)) for cap in (1, 3, 5)]
+    grid = [Candidate(i, FEATURE_COLUMNS, s) for i, s in enumerate(settings)]
+    fits = search.fit_fold_candidates(train, grid, "y", "fold", [0, 1], parallelism=3)
+    assert sorted(s.max_iter for s in asked) == [1, 1, 3, 3, 5, 5, 5, 5]
+    monkeypatch.undo()
+    for cand in grid:
+        alone = search.fit_candidates(train.where("fold != 0"), [cand], "y")[cand.candidate_id]
+        assert fits[0, cand.candidate_id].coefficients == pytest.approx(alone.coefficients, abs=1e-9)
+
+
+def test_fits_at_once_are_bounded_by_the_size_of_the_table(spark, monkeypatch):
+    rows = spark.range(1000)
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(search, "FIT_VALUES_PER_CORE", 50_000)
+    assert search.affordable_fits(rows, 10) == 5 * cores
+    assert search.affordable_fits(rows, 10_000) == 2
+
+
 def test_cache_is_released_after_a_failed_fit(spark, train):
     train.count()
     before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
