@@ -71,12 +71,12 @@ def next_campaign_list(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(publish(spark, f"{root}/usable", good.write.parquet))
     prep = fit_one_hot(rows, columns=PROFILE_COLUMNS, expanded=("job", "marital", "education"), measures=("age", "balance"))
     save_model(f"{root}/model", prep, *fit_one_hot_model(rows, prep, converged(0.01)))
-    latest = F.max(F.struct("logged_at", "call_id", *[F.col(f"`{c}`") for c in PROFILE_COLUMNS if c != "y"])).alias("_latest")
-    clients = rows.where(F.col("client_id") != PLACEHOLDER_CLIENT).groupBy("client_id").agg(
-        latest, F.count("*").alias("calls"), F.count_if(F.col("y") == "yes").alias("subscriptions")
+    # Each call is scored before the calls of a client meet, so that no profile has to travel with them.
+    scored = score_saved(spark, f"{root}/model", rows.where(F.col("client_id") != PLACEHOLDER_CLIENT), ["client_id", "logged_at", "call_id", "y"])
+    latest = F.max(F.struct("logged_at", "call_id", "probability"))["probability"]
+    return scored.groupBy("client_id").agg(
+        latest.alias("probability"), F.count("*").alias("calls"), F.count_if(F.col("y") == "yes").alias("subscriptions")
     )
-    scored = score_saved(spark, f"{root}/model", clients.select("client_id", "calls", "subscriptions", "_latest.*"), ["client_id", "calls", "subscriptions"])
-    return scored.select("client_id", "probability", "calls", "subscriptions")
 
 
 def _level_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -122,3 +122,16 @@ def test_client_list_groups_only_what_is_known_before_a_call(spark, sf0001, monk
     monkeypatch.setattr(campaign, "first_rows", lambda df, *rest: grouped.extend(df.columns) or first_rows(df, *rest))
     assert campaign.next_campaign_list(spark, sf0001).count() > 100
     assert set(grouped) == {"source_file", "line_no", "call_id", "client_id", "logged_at", *campaign.PROFILE_COLUMNS}
+
+
+def test_client_list_groups_scores_and_no_profiles(spark, sf0001, monkeypatch):
+    grouped, score_saved = [], campaign.score_saved
+
+    def scored(*args):
+        rows = score_saved(*args)
+        grouped.extend(rows.columns)
+        return rows
+
+    monkeypatch.setattr(campaign, "score_saved", scored)
+    assert campaign.next_campaign_list(spark, sf0001).count() > 100
+    assert set(grouped) == {"client_id", "logged_at", "call_id", "y", "probability", "prediction"}
