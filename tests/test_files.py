@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tabclf.jobs import raw
+from tabclf.sources import delimited
 from tabclf.sources.delimited import read_inferred_csv, read_ordered_csv, write_csv_folder
 
 SCHEMA = "n int, word string"
@@ -74,6 +75,19 @@ def test_quoted_text_is_read_by_many_tasks(spark, scratch):
     assert sorted((r["line_no"], r["n"], r["word"]) for r in rows) == [(k + 2, k, t) for k, t in enumerate(texts)]
 
 
+def test_lines_are_cut_into_records_once(spark, scratch, monkeypatch):
+    with open(scratch + "/a.csv", "w") as file:
+        file.write("n;word\n" + "".join(f"{k};w\n" for k in range(3000)))
+    seen, records = spark.sparkContext.accumulator(0), delimited._records
+
+    def counted(batches):
+        yield from records(seen.add(len(b)) or b for b in batches)
+
+    monkeypatch.setattr(delimited, "_records", counted)
+    assert len(read_ordered_csv(spark, scratch, SCHEMA).collect()) == 3000
+    assert seen.value == 3001
+
+
 def test_prepared_file_is_read_by_many_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr(raw, "ROWS_PER_FILE", 100)
     rows = raw.ordinal_recipe_file(spark, sf0001)
